@@ -168,6 +168,26 @@ def top_per_group(daily: DataFrame, group: str, item: str, measure: str) -> Data
     return by_group.unionByName(overall)
 
 
+def distributed_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                     partitions: int | None = None) -> DataFrame:
+    """1-based rank of every row in a total order, without gathering rows in one task.
+
+    Rows are range-partitioned and sorted on ``order``; each row's position
+    inside its partition comes from ``monotonically_increasing_id`` and each
+    partition's offset from a per-partition count, whose size is the number
+    of partitions.  ``order`` must be a total order (unique keys).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return (tagged.join(F.broadcast(offsets), "_pid")
+                  .withColumn(name, (F.col("_off") + pos + 1).cast("bigint"))
+                  .drop("_pid", "_mid", "_off"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """First ``k`` rows in a total order, numbered; Spark plans it as a bounded top-k."""
     return df.orderBy(*order).limit(k).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))

@@ -35,6 +35,11 @@ def _materialise(spark: SparkSession, data_dir: str, name: str, build) -> DataFr
     return spark.read.parquet(path)
 
 
+def cached(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """Build a derived table once per application and data folder, stored as Parquet."""
+    return _materialise(spark, data_dir, name, build)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, data_dir, name)
