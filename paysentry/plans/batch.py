@@ -222,3 +222,40 @@ def reconcile_layers(bronze: DataFrame, classified: DataFrame, silver: DataFrame
         check("historical_correction_applied", corr, F.col("bad") == 0),
     ]
     return reduce(DataFrame.unionByName, checks)
+
+
+class ValidationFailed(RuntimeError):
+    """A reconciliation check failed."""
+
+
+_AUDITS: dict[tuple[str, str], str] = {}
+
+
+def batch_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight checks for batch_006 after the full batch run; appends an audit row, fails on a broken check.
+
+    A rerun on the same batch appends a row with the same metrics, which is
+    compared with the previous one.
+    """
+    from paysentry.ml.metrics import attach_row
+    from paysentry.session import new_run_dir
+    batch = "batch_006"
+    silver, quarantine = ctx.transactions(spark, data_dir), ctx.quarantine(spark, data_dir)
+    daily = gold_daily_sales(spark, data_dir)
+    checks = reconcile_layers(quality.unify_batches(ctx.table(spark, data_dir, "payments")),
+                              ctx.classified(spark, data_dir), silver, quarantine, daily,
+                              analytics.batch_summary(silver, quarantine), batch)
+    checks = checks.cache()
+    key = (spark.sparkContext.applicationId, data_dir)
+    audit = _AUDITS.setdefault(key, new_run_dir(spark, "audit"))
+    metrics = attach_row(attach_row(silver.agg(F.count(F.lit(1)).alias("silver_rows")),
+                                    quarantine.agg(F.count(F.lit(1)).alias("quarantine_rows"))),
+                         daily.agg(F.count(F.lit(1)).alias("gold_rows"),
+                                   F.sum("total_amount").cast("decimal(18,2)").alias("gold_total_amount")))
+    metrics.select(F.expr("uuid()").alias("run_id"), F.lit(batch).alias("expected_batch_id"), "silver_rows",
+                   "quarantine_rows", "gold_rows", "gold_total_amount",
+                   F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(audit)
+    failed = [r["control"] for r in checks.where(~F.col("passed")).collect()]
+    if failed:
+        raise ValidationFailed(f"batch {batch}: failed checks {failed}")
+    return checks
