@@ -78,7 +78,7 @@ def _estimator(cfg: RunConfig, n_train: int, weighted: bool):
     if cfg.model_type == "logistic_regression":
         c = float(p["C"])
         est = LogisticRegression(regParam=1.0 / (c * n_train), elasticNetParam=0.0, standardization=False,
-                                 maxIter=1000, tol=1e-10, fitIntercept=True)
+                                 maxIter=1000, tol=1e-6, fitIntercept=True)
     elif cfg.model_type == "random_forest":
         est = RandomForestClassifier(numTrees=int(p["trees"]), maxDepth=min(int(p["depth"]), MAX_TREE_DEPTH),
                                      seed=SEED, featureSubsetStrategy="sqrt", bootstrap=True)

@@ -184,6 +184,34 @@ def append_to(target: str, tag: str | None = None) -> Callable[[DataFrame, int],
     return write
 
 
+STATE_ROWS_PER_PARTITION = 200_000
+
+
+def state_partitions_for(rows_per_batch: int, limit: int) -> int:
+    """State partitions sized to the rows one micro-batch brings, at most ``limit``.
+
+    Every micro-batch touches every state partition, so a small stream with
+    many partitions pays fixed per-partition costs for nothing, while a large
+    one needs enough partitions to spread its state.
+    """
+    return max(1, min(limit, -(-rows_per_batch // STATE_ROWS_PER_PARTITION)))
+
+
+@contextmanager
+def _conf(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    if value is not None:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if value is not None:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 @contextmanager
 def current_batch_watermark(spark: SparkSession) -> Iterator[None]:
     """Judge late rows by the watermark of the running micro-batch.
@@ -207,9 +235,15 @@ def current_batch_watermark(spark: SparkSession) -> Iterator[None]:
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink: str | Callable[[DataFrame, int], None],
-                  mode: str = "append", fmt: str = "parquet"):
-    """Process everything pending, then stop; returns the finished query for its progress."""
-    with current_batch_watermark(stream.sparkSession):
+                  mode: str = "append", fmt: str = "parquet", state_partitions: int | None = None):
+    """Process everything pending, then stop; returns the finished query for its progress.
+
+    ``state_partitions`` fixes the number of state partitions when the
+    checkpoint is new (a restarted query keeps the checkpoint's number).
+    """
+    spark = stream.sparkSession
+    parts = None if state_partitions is None else str(state_partitions)
+    with current_batch_watermark(spark), _conf(spark, "spark.sql.shuffle.partitions", parts):
         return _run(stream, checkpoint, sink, mode, fmt)
 
 
