@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysentry.functions.scalars import attach_row
+
 
 def field_paths(schema: T.StructType, prefix: str = "") -> list[str]:
     """Every top-level and nested struct field as a dotted path."""
@@ -45,9 +47,9 @@ def schema_drift(old: DataFrame, new: DataFrame, value_cols: Sequence[str], key:
         fresh = n.where(F.col("v").isNotNull()).join(o, "v", "left_anti")
         parts.append(fresh.select(F.lit("new_value").alias("kind"), F.concat(F.lit(f"{c}="), F.col("v")).alias("name"),
                                   F.lit(0).cast("bigint").alias("old_count"), "new_count"))
-    oc = old.agg(F.count(F.lit(1)).alias("r"), F.count_distinct(key).alias("k")).withColumn("_j", F.lit(1))
-    nc = new.agg(F.count(F.lit(1)).alias("r"), F.count_distinct(key).alias("k")).withColumn("_j", F.lit(1))
-    both = oc.join(nc.withColumnRenamed("r", "nr").withColumnRenamed("k", "nk"), "_j")
+    oc = old.agg(F.count(F.lit(1)).alias("r"), F.count_distinct(key).alias("k"))
+    nc = new.agg(F.count(F.lit(1)).alias("nr"), F.count_distinct(key).alias("nk"))
+    both = attach_row(oc, nc)
     parts.append(both.select(F.explode(F.array(
         F.struct(F.lit("rows").alias("kind"), F.lit("rows").alias("name"), F.col("r").alias("old_count"),
                  F.col("nr").alias("new_count")),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions import casts
+from paysentry.functions.scalars import attach_row
 from paysentry.operators import analytics, quality
 from paysentry.operators.silver import SILVER_COLUMNS, QUARANTINE_COLUMNS
 from paysentry.plans import context as ctx
@@ -186,19 +187,16 @@ def reconcile_layers(bronze: DataFrame, classified: DataFrame, silver: DataFrame
     def check(name: str, df: DataFrame, cond) -> DataFrame:
         return df.select(F.lit(name).alias("control"), F.coalesce(cond, F.lit(False)).alias("passed"))
 
-    def one(df: DataFrame) -> DataFrame:
-        return df.withColumn("_one", F.lit(1))
-
     s = silver.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("transaction_id").alias("ids"),
                    F.sum("amount").alias("amt"),
                    F.count_if(F.col("source_batch_id") == batch).alias("in_batch"))
     g = daily.agg(F.sum("transaction_count").alias("gn"), F.sum("total_amount").alias("gamt"))
-    sg = one(s).join(one(g), "_one")
+    sg = attach_row(s, g)
     b = bronze.agg(F.count_if(F.col("source_batch_id") == batch).alias("bn"))
     q = quarantine.agg(F.count_if(F.col("source_batch_id") == batch).alias("qn"))
     gs = summary.where(F.col("source_batch_id") == batch).agg(
         F.max("accepted_transactions").alias("ga"), F.max("rejected_transactions").alias("gr"))
-    vis = one(gs).join(one(s), "_one").join(one(q), "_one")
+    vis = attach_row(attach_row(gs, s), q)
 
     batch_sort = "" if batch == quality.INITIAL_BATCH else batch
     earlier_ids = (classified.where(F.col("t_transaction_id").isNotNull() & (F.col("batch_sort") < batch_sort))
@@ -237,7 +235,6 @@ def batch_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     A rerun on the same batch appends a row with the same metrics, which is
     compared with the previous one.
     """
-    from paysentry.ml.metrics import attach_row
     from paysentry.session import new_run_dir
     batch = "batch_006"
     silver, quarantine = ctx.transactions(spark, data_dir), ctx.quarantine(spark, data_dir)

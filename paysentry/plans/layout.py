@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.functions.scalars import attach_row
 from paysentry.operators import layout
 from paysentry.operators.silver import SILVER_COLUMNS
 from paysentry.plans import context as ctx
@@ -44,7 +45,7 @@ def format_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(layout.file_footprint(spark, path, fmt, schema).withColumn("format", F.lit(fmt)))
     sizes = reduce(DataFrame.unionByName, parts)
     pq = sizes.where(F.col("format") == "parquet").select(F.col("bytes").alias("_pq"))
-    return sizes.join(pq.withColumn("_j", F.lit(1)), F.lit(1) == F.col("_j")).select(
+    return attach_row(sizes, pq).select(
         "format", F.col("files").cast("bigint").alias("files"), F.col("rows").cast("bigint").alias("rows"),
         F.col("bytes").cast("bigint").alias("bytes"), (F.col("bytes") / F.col("_pq")).alias("ratio_to_parquet"))
 

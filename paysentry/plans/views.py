@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.functions.scalars import attach_row
 from paysentry.operators import cdc, documents, kv
 from paysentry.plans import context as ctx
 
@@ -66,7 +67,7 @@ def kv_reshard_report(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.avg((F.col("na") != F.col("nb")).cast("double")).alias("mr"),
                 F.count(F.lit(1)).alias("n"))
             load = per_key.groupBy("nb").count().agg(F.max("count").alias("peak"))
-            rows.append(moved.withColumn("_j", F.lit(1)).join(load.withColumn("_j", F.lit(1)), "_j").select(
+            rows.append(attach_row(moved, load).select(
                 F.lit(n_from).alias("n_from"), F.lit(n_to).alias("n_to"), F.lit(vn).alias("vnodes"),
                 F.col("mm").alias("moved_modulo"), F.col("mr").alias("moved_ring"),
                 (F.col("peak") / F.col("n")).alias("peak_load")))
