@@ -113,38 +113,51 @@ def with_event_time(valid: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame
 
 
 def purchases(df: DataFrame) -> DataFrame:
-    """Purchases only; applied after the watermark so control events still advance it."""
+    """Purchases only (for stateless stages; windowed stages count purchases inside the aggregate)."""
     return df.where(F.col("event_type") == "purchase")
 
 
+def _is_purchase() -> Column:
+    return F.col("event_type") == "purchase"
+
+
+def _purchase_aggs() -> list[Column]:
+    """Purchase count and amount; control events flow through the aggregate but add nothing.
+
+    Control events must reach the watermark, and a row filter placed after
+    ``withWatermark`` would be pushed below it by the optimizer, so controls
+    are excluded by the aggregate and purchase-free groups dropped after it.
+    """
+    return [F.count_if(_is_purchase()).alias("purchases"),
+            F.sum(F.when(_is_purchase(), F.col("amount"))).alias("amount")]
+
+
 def tumbling_sales(valid: DataFrame, size: str = "5 minutes", keys: tuple[str, ...] = ("payment_channel",),
                    delay: str = WATERMARK_DELAY) -> DataFrame:
     """Purchases and amount per fixed window and key, each window emitted once when closed."""
-    p = purchases(with_event_time(valid, delay))
-    agg = p.groupBy(F.window("event_ts", size).alias("w"), *keys).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys,
-                      "purchases", "amount")
+    p = with_event_time(valid, delay)
+    agg = p.groupBy(F.window("event_ts", size).alias("w"), *keys).agg(*_purchase_aggs())
+    return agg.where(F.col("purchases") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "purchases", "amount")
 
 
 def hopping_sales(valid: DataFrame, size: str = "10 minutes", slide: str = "5 minutes",
                   delay: str = WATERMARK_DELAY) -> DataFrame:
     """Purchases and amount in overlapping windows, all channels together."""
-    p = purchases(with_event_time(valid, delay))
-    agg = p.groupBy(F.window("event_ts", size, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "purchases", "amount")
+    p = with_event_time(valid, delay)
+    agg = p.groupBy(F.window("event_ts", size, slide).alias("w")).agg(*_purchase_aggs())
+    return agg.where(F.col("purchases") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "purchases", "amount")
 
 
 def purchase_sessions(valid: DataFrame, key: str = "customer_id", gap: str = "5 minutes",
                       delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Per-key sessions closed by ``gap`` of inactivity."""
-    p = purchases(with_event_time(valid, delay))
-    agg = p.groupBy(key, F.session_window("event_ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))
-    return agg.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      "purchases", "amount")
+    """Per-key sessions closed by ``gap`` of inactivity; control events get no key and are dropped."""
+    p = with_event_time(valid, delay).withColumn("_key", F.when(_is_purchase(), F.col(key)))
+    agg = p.groupBy("_key", F.session_window("event_ts", gap).alias("s")).agg(*_purchase_aggs())
+    return agg.where(F.col("purchases") > 0).select(
+        F.col("_key").alias(key), F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        "purchases", "amount")
 
 
 def dedup_within_watermark(valid: DataFrame, key: str = "event_id", delay: str = WATERMARK_DELAY) -> DataFrame:
