@@ -13,7 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.functions.casts import half_up, ratio
+from paysentry.functions.casts import ratio
+
+
+def mean_cents(total: Column, n: Column) -> Column:
+    """Exact mean of a cents-valued sum, rounded half-up to cents.
+
+    Decimal division keeps 18 fractional digits, so only the final rounding
+    happens; ``avg`` on decimals would round to 6 digits first.
+    """
+    return F.round(F.try_divide(total, n.cast("decimal(20,0)")), 2).cast("decimal(18,2)")
 
 
 def _rate4(num: Column, den: Column) -> Column:
@@ -30,12 +39,11 @@ def daily_sales(tx: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
                   .agg(F.count(F.lit(1)).alias("transaction_count"),
                        F.count_distinct("customer_id").alias("unique_customers"),
                        F.sum("amount").alias("_total"),
-                       F.avg("amount").alias("_avg"),
                        F.sum("is_fraud").cast("bigint").alias("fraud_transactions"))
                   .select("sale_date", "country", "category", "payment_channel", "transaction_count",
                           "unique_customers",
                           F.col("_total").cast("decimal(18,2)").alias("total_amount"),
-                          half_up(F.col("_avg"), 2).alias("average_amount"),
+                          mean_cents(F.col("_total"), F.col("transaction_count")).alias("average_amount"),
                           "fraud_transactions",
                           _rate4(F.col("fraud_transactions"), F.col("transaction_count")).alias("fraud_rate")))
 
@@ -46,7 +54,7 @@ def customer_risk(tx: DataFrame, customers: DataFrame, high_frauds: int = 2,
     per = (tx.groupBy("customer_id")
              .agg(F.count(F.lit(1)).alias("transaction_count"),
                   F.sum("amount").cast("decimal(18,2)").alias("total_amount"),
-                  half_up(F.avg("amount"), 2).alias("average_amount"),
+                  mean_cents(F.sum("amount"), F.count(F.lit(1))).alias("average_amount"),
                   F.count_distinct("device_id").alias("distinct_devices"),
                   F.sum("is_fraud").cast("bigint").alias("fraud_transactions"),
                   F.max("event_ts").alias("last_transaction_at")))

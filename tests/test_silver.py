@@ -53,3 +53,15 @@ def test_gold_reconciles_with_silver(spark, data_root):
     silver = batch.silver_transactions(spark, d).agg({"transaction_id": "count", "amount": "sum"}).first()
     assert gold[0] == silver[0] or gold[1] == silver[0]
     assert {gold[0], gold[1]} == {silver[0], silver[1]}
+
+
+def test_gold_averages_are_exact_half_up(spark, data_root):
+    from decimal import ROUND_HALF_UP, Decimal
+    d = os.path.join(data_root, "sf0.01")
+    sums: dict = {}
+    for r in batch.silver_transactions(spark, d).select("customer_id", "amount").collect():
+        s, n = sums.get(r.customer_id, (Decimal(0), 0))
+        sums[r.customer_id] = (s + r.amount, n + 1)
+    got = {r.customer_id: r.average_amount for r in batch.gold_customer_risk(spark, d).collect()}
+    want = {c: (s / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for c, (s, n) in sums.items() if c in got}
+    assert got == want
