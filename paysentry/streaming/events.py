@@ -227,7 +227,7 @@ def _conf(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
 
 @contextmanager
 def current_batch_watermark(spark: SparkSession) -> Iterator[None]:
-    """Judge late rows by the watermark of the running micro-batch.
+    """Decide lateness by the watermark of the running micro-batch.
 
     With several stateful operators allowed, Spark drops late rows by the
     previous micro-batch's watermark; the platform's rule is that a row is late

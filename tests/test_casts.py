@@ -9,6 +9,7 @@ from paysentry.operators import quality
 
 
 def test_casts(spark):
+    # Raw field values made up for the test, including malformed ones.
     rows = [(" 00012 ", "12.345", "2024-02-30 10:00:00", "1"), ("C-12", "1,234.50", "2026-03-01 00:00:00", "yes"),
             ("+7", " 5 ", "05/03/2024", "2"), (None, "N/A", None, None), ("1.5", "-0.004", "2026-03-01 23:59:59", "-0")]
     df = spark.createDataFrame(rows, "i string, a string, t string, f string")
@@ -29,6 +30,7 @@ def test_md5_hash_prefix(spark):
 
 
 def test_first_failing_rule_wins(spark):
+    # Payment rows made up for the test: one per rule, each breaking only that rule.
     cols = quality.RAW_FIELDS + ["source_file", "ingested_at"]
     base = ["1", "10", "20", "2026-03-01 10:00:00", "5.00", "card", "d1", "0", None, None, "f", None]
     variants = {
