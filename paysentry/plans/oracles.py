@@ -17,6 +17,8 @@ JOB_SQL = {
     "silver_products": "typed_products.sql",
     "silver_customers": "typed_customers.sql",
     "document_field_presence": "order_field_presence.sql",
+    "rejections_by_reason": "payment_outcomes_per_batch.sql",
+    "batch_quality_stable": "batch_accept_rates.sql",
 }
 
 
