@@ -83,39 +83,49 @@ def _newest_by_step(classified: DataFrame) -> DataFrame:
     return per_step.select("record_key", "step", F.max("best").over(running).alias("newest"))
 
 
-def replay_batches(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """End state of Silver transactions and quarantine after every arrival step.
+def newest_versions_by_step(classified: DataFrame) -> DataFrame:
+    """Each key's newest version at every step where it received rows, flattened to columns."""
+    return _newest_by_step(classified).select("record_key", "step", "newest.v.*")
 
-    ``classified`` is the output of :func:`classified_payments`.  Returns
-    ``(silver, quarantine)`` with the platform's Silver and quarantine columns.
-    """
-    steps = _newest_by_step(classified).select("record_key", "step", "newest.v.*")
 
+def silver_from_steps(steps: DataFrame) -> DataFrame:
+    """Silver rows: per key, the first step's valid newest version with the largest updated_at."""
     valid = steps.where(F.col("quality_reason").isNull())
-    # First step reaching the largest updated_at among valid newest versions.
     pick = Window.partitionBy("record_key").orderBy(F.col("t_updated_at").desc(), F.col("step").asc())
-    silver = (valid.withColumn("_rn", F.row_number().over(pick)).where("_rn = 1")
-                   .select(F.col("t_transaction_id").alias("transaction_id"),
-                           F.col("t_customer_id").alias("customer_id"),
-                           F.col("t_product_id").alias("product_id"),
-                           F.col("t_event_ts").alias("event_ts"),
-                           F.col("t_amount").alias("amount"),
-                           "payment_channel", "device_id",
-                           F.col("t_is_fraud").alias("is_fraud"),
-                           "source_batch_id",
-                           F.col("t_updated_at").alias("updated_at"),
-                           F.current_timestamp().alias("processed_at"),
-                           "version_key"))
-
+    return (valid.withColumn("_rn", F.row_number().over(pick)).where("_rn = 1")
+                 .select(F.col("t_transaction_id").alias("transaction_id"),
+                         F.col("t_customer_id").alias("customer_id"),
+                         F.col("t_product_id").alias("product_id"),
+                         F.col("t_event_ts").alias("event_ts"),
+                         F.col("t_amount").alias("amount"),
+                         "payment_channel", "device_id",
+                         F.col("t_is_fraud").alias("is_fraud"),
+                         "source_batch_id",
+                         F.col("t_updated_at").alias("updated_at"),
+                         F.current_timestamp().alias("processed_at"),
+                         "version_key"))
+
+
+def quarantine_from_steps(steps: DataFrame) -> DataFrame:
+    """Quarantine rows: rejected newest versions at the earliest step their (raw id, batch, reason) occurs."""
     rejected = steps.where(F.col("quality_reason").isNotNull())
     triple = [F.coalesce(F.concat(F.lit("v:"), F.col("transaction_id")), F.lit("null")).alias("_qid"),
               F.col("source_batch_id").alias("_qb"), F.col("quality_reason").alias("_qr")]
     first_step = rejected.groupBy(*triple).agg(F.min("step").alias("_first"))
     keyed = rejected.select("*", *triple)
-    quarantine = (keyed.join(first_step, ["_qid", "_qb", "_qr"])
-                       .where(F.col("step") == F.col("_first"))
-                       .select(*RAW_FIELDS, "quality_reason", F.current_timestamp().alias("rejected_at")))
-    return silver, quarantine
+    return (keyed.join(first_step, ["_qid", "_qb", "_qr"])
+                 .where(F.col("step") == F.col("_first"))
+                 .select(*RAW_FIELDS, "quality_reason", F.current_timestamp().alias("rejected_at")))
+
+
+def replay_batches(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """End state of Silver transactions and quarantine after every arrival step.
+
+    ``classified`` is the output of :func:`classified_payments`.  Returns
+    ``(silver, quarantine)`` with the platform's Silver and quarantine columns.
+    """
+    steps = newest_versions_by_step(classified)
+    return silver_from_steps(steps), quarantine_from_steps(steps)
 
 
 def classified_payments(payments: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -63,13 +63,17 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                products(spark, data_dir)))
 
 
-def _replay(spark: SparkSession, data_dir: str):
-    return silver_ops.replay_batches(classified(spark, data_dir))
+def versions_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's newest version at every arrival step where it received rows."""
+    return _materialise(spark, data_dir, "payment_versions_by_step",
+                        lambda: silver_ops.newest_versions_by_step(classified(spark, data_dir)))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _materialise(spark, data_dir, "silver_transactions", lambda: _replay(spark, data_dir)[0])
+    return _materialise(spark, data_dir, "silver_transactions",
+                        lambda: silver_ops.silver_from_steps(versions_by_step(spark, data_dir)))
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _materialise(spark, data_dir, "silver_quarantine", lambda: _replay(spark, data_dir)[1])
+    return _materialise(spark, data_dir, "silver_quarantine",
+                        lambda: silver_ops.quarantine_from_steps(versions_by_step(spark, data_dir)))
