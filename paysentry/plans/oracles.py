@@ -19,6 +19,8 @@ JOB_SQL = {
     "document_field_presence": "order_field_presence.sql",
     "rejections_by_reason": "payment_outcomes_per_batch.sql",
     "batch_quality_stable": "batch_accept_rates.sql",
+    "gold_daily_sales": "daily_sales_from_raw.sql",
+    "channel_fraud_rate_clean": "channel_fraud_ranking.sql",
 }
 
 
