@@ -21,6 +21,8 @@ JOB_SQL = {
     "batch_quality_stable": "batch_accept_rates.sql",
     "gold_daily_sales": "daily_sales_from_raw.sql",
     "channel_fraud_rate_clean": "channel_fraud_ranking.sql",
+    "gold_customer_risk": "customer_risk_from_raw.sql",
+    "sales_by_category": "category_sales_ranking.sql",
 }
 
 
