@@ -23,6 +23,11 @@ JOB_SQL = {
     "channel_fraud_rate_clean": "channel_fraud_ranking.sql",
     "gold_customer_risk": "customer_risk_from_raw.sql",
     "sales_by_category": "category_sales_ranking.sql",
+    "top_customers_by_spend": "top_customers_from_raw.sql",
+    "fraud_rate_by_dimension": "fraud_rate_per_dimension.sql",
+    "category_spend_pivot": "customer_spend_pivot.sql",
+    "chargeback_rate_by_amount_bucket": "chargeback_rate_per_bucket.sql",
+    "peak_days": "peak_sales_days.sql",
 }
 
 
