@@ -28,6 +28,11 @@ JOB_SQL = {
     "category_spend_pivot": "customer_spend_pivot.sql",
     "chargeback_rate_by_amount_bucket": "chargeback_rate_per_bucket.sql",
     "peak_days": "peak_sales_days.sql",
+    "device_graph": "device_graph_edges.sql",
+    "graph_degree_distribution": "device_graph_degrees.sql",
+    "shared_device_neighbors": "flagged_device_neighbors.sql",
+    "four_hop_neighbors": "flagged_four_hop_neighbors.sql",
+    "exposure_lift": "flag_exposure_lift.sql",
 }
 
 
