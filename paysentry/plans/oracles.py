@@ -33,6 +33,9 @@ JOB_SQL = {
     "shared_device_neighbors": "flagged_device_neighbors.sql",
     "four_hop_neighbors": "flagged_four_hop_neighbors.sql",
     "exposure_lift": "flag_exposure_lift.sql",
+    "cdc_change_feed": "profile_changes_30_to_60.sql",
+    "cdc_key_history": "profile_history_of_customer_7.sql",
+    "kv_shard_modulo": "profile_key_shards.sql",
 }
 
 
