@@ -36,6 +36,8 @@ JOB_SQL = {
     "cdc_change_feed": "profile_changes_30_to_60.sql",
     "cdc_key_history": "profile_history_of_customer_7.sql",
     "kv_shard_modulo": "profile_key_shards.sql",
+    "document_unnest_by_category": "embedded_purchases_per_category.sql",
+    "multi_device_fraud_documents": "multi_device_fraud_customers.sql",
 }
 
 
