@@ -38,6 +38,7 @@ JOB_SQL = {
     "kv_shard_modulo": "profile_key_shards.sql",
     "document_unnest_by_category": "embedded_purchases_per_category.sql",
     "multi_device_fraud_documents": "multi_device_fraud_customers.sql",
+    "order_document_triage": "order_line_triage.sql",
 }
 
 
