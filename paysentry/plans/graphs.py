@@ -83,3 +83,32 @@ def largest_component_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_edge_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     _, edges = _written_graph(spark, data_dir)
     return graph.edge_cut(edges, _components(spark, data_dir), 4)
+
+
+def device_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: customers using it, share of them flagged, purchases and the chargeback rate of its labelled ones.
+
+    Devices shared by flagged customers or with a high chargeback rate are the
+    ones fraud analysts review first; the same figures feed the device features
+    of the chargeback model.
+    """
+    from paysentry.ml.features import current_labels
+    nodes, edges = _written_graph(spark, data_dir)
+    flags = nodes.where(F.col("label") == "Customer").select(F.col("id").alias("src"), "flagged")
+    per_device = (edges.join(flags, "src", "left")
+                       .groupBy(F.col("dst").alias("device"))
+                       .agg(F.count(F.lit(1)).alias("customers"),
+                            F.count_if(F.coalesce(F.col("flagged"), F.lit(False))).alias("flagged_customers"),
+                            F.sum("tx_count").alias("transactions")))
+    labels = current_labels(ctx.table(spark, data_dir, "chargeback_labels"))
+    labelled = (ctx.transactions(spark, data_dir).where(F.col("device_id").isNotNull())
+                .join(labels, "transaction_id")
+                .groupBy(F.concat(F.lit("d:"), F.col("device_id")).alias("device"))
+                .agg(F.count(F.lit(1)).alias("labelled"), F.sum("chargeback").cast("bigint").alias("chargebacks")))
+    return (per_device.join(labelled, "device", "left")
+                      .select("device", "customers", "flagged_customers",
+                              (F.col("flagged_customers") / F.col("customers")).alias("flagged_share"),
+                              "transactions", F.coalesce("labelled", F.lit(0)).alias("labelled"),
+                              F.coalesce("chargebacks", F.lit(0)).alias("chargebacks"),
+                              F.try_divide(F.col("chargebacks").cast("double"), F.col("labelled").cast("double"))
+                              .alias("chargeback_rate")))

@@ -62,3 +62,14 @@ def test_pruned_scan_pushes_filter_and_prunes(spark, data_root, tmp_path):
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(price), GreaterThan(price,100" in plan
     assert "ReadSchema: struct<price:decimal(12,2)>" in plan
+
+
+def test_device_risk_scores_laws(spark, data_root):
+    from paysentry.plans import graphs
+    d = os.path.join(data_root, "sf0.001")
+    risk = graphs.device_risk_scores(spark, d)
+    edges = graphs.device_graph(spark, d)
+    tot = risk.agg(F.sum("customers"), F.sum("transactions"), F.count(F.lit(1))).first()
+    assert tot[0] == edges.count() and tot[1] == edges.agg(F.sum("tx_count")).first()[0]
+    assert tot[2] == edges.select("dst").distinct().count()
+    assert risk.where("flagged_customers > customers or chargebacks > labelled or labelled > transactions").count() == 0
