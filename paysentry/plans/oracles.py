@@ -39,6 +39,7 @@ JOB_SQL = {
     "document_unnest_by_category": "embedded_purchases_per_category.sql",
     "multi_device_fraud_documents": "multi_device_fraud_customers.sql",
     "order_document_triage": "order_line_triage.sql",
+    "document_nested_query": "mexican_customer_documents.sql",
 }
 
 
