@@ -40,6 +40,9 @@ JOB_SQL = {
     "multi_device_fraud_documents": "multi_device_fraud_customers.sql",
     "order_document_triage": "order_line_triage.sql",
     "document_nested_query": "mexican_customer_documents.sql",
+    "kv_filter_by_value": "profiles_with_two_frauds.sql",
+    "top_category_per_country": "leading_category_per_country.sql",
+    "replicate_scaled_copy": "silver_ten_copies.sql",
 }
 
 
