@@ -73,3 +73,23 @@ def test_device_risk_scores_laws(spark, data_root):
     assert tot[0] == edges.count() and tot[1] == edges.agg(F.sum("tx_count")).first()[0]
     assert tot[2] == edges.select("dst").distinct().count()
     assert risk.where("flagged_customers > customers or chargebacks > labelled or labelled > transactions").count() == 0
+
+
+def test_device_graph_components_match_union_find(spark, data_root):
+    from paysentry.plans import graphs
+    d = os.path.join(data_root, "sf0.001")
+    got = {r.node: r.component for r in graphs.device_graph_components(spark, d).collect()}
+    nodes, edges = graphs._written_graph(spark, d)
+    parent = {r.id: r.id for r in nodes.collect()}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in edges.collect():
+        a, b = find(r.src), find(r.dst)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    assert got == {n: find(n) for n in parent}
