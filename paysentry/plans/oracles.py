@@ -43,6 +43,7 @@ JOB_SQL = {
     "kv_filter_by_value": "profiles_with_two_frauds.sql",
     "top_category_per_country": "leading_category_per_country.sql",
     "replicate_scaled_copy": "silver_ten_copies.sql",
+    "paid_order_revenue": "paid_revenue_per_category.sql",
 }
 
 
