@@ -44,6 +44,7 @@ JOB_SQL = {
     "top_category_per_country": "leading_category_per_country.sql",
     "replicate_scaled_copy": "silver_ten_copies.sql",
     "paid_order_revenue": "paid_revenue_per_category.sql",
+    "order_latest_versions": "latest_order_versions.sql",
 }
 
 
