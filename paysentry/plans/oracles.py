@@ -45,6 +45,7 @@ JOB_SQL = {
     "replicate_scaled_copy": "silver_ten_copies.sql",
     "paid_order_revenue": "paid_revenue_per_category.sql",
     "order_latest_versions": "latest_order_versions.sql",
+    "cdc_table_mutations": "profile_table_mutations.sql",
 }
 
 
