@@ -185,3 +185,14 @@ def rejections_by_reason(classified: DataFrame, batch_col: str = "source_batch_i
     return (classified.groupBy(F.col(batch_col).alias("source_batch_id"),
                                F.coalesce(F.col("quality_reason"), F.lit("VALID")).alias("outcome"))
                       .agg(F.count(F.lit(1)).alias("rows")))
+
+
+class MissingInput(RuntimeError):
+    """A required input table is missing or empty."""
+
+
+def require_inputs(tables: dict[str, DataFrame]) -> None:
+    """Stop a run before any work when a required input is empty (a missing one fails to read)."""
+    empty = [name for name, df in tables.items() if df.limit(1).count() == 0]
+    if empty:
+        raise MissingInput(f"required inputs are empty: {empty}")

@@ -69,3 +69,12 @@ def test_first_load_gets_initial_batch(spark):
     assert (out[0].source_batch_id, out[0].updated_at) == ("batch_001", "y")
     assert (out[1].source_batch_id, out[1].updated_at) == ("initial", "2026-03-01 00:00:00")
     assert F is not None
+
+
+def test_require_inputs_stops_on_empty(spark):
+    import pytest
+    full = spark.createDataFrame([(1,)], "a int")
+    empty = spark.createDataFrame([], "a int")
+    quality.require_inputs({"full": full})
+    with pytest.raises(quality.MissingInput):
+        quality.require_inputs({"full": full, "empty": empty})
