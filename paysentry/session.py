@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -56,33 +57,24 @@ def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_dir(path: str) -> str:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas UDFs and cogroups).
+    """Make this package importable in Python workers (for functions that run inside tasks).
 
-    The package is zipped once per application into the storage folder and
-    registered with ``addPyFile``, the way any library is distributed to
-    executors.
+    The package is zipped once per application and handed to ``addPyFile``,
+    which serves it to every executor, whatever file system the cluster shares.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(f"{storage_root(spark)}/python-packages/{app}")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "paysentry.zip")
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="packages-")), "paysentry.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
