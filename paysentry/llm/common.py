@@ -23,7 +23,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def python_ready(spark: SparkSession) -> None:
-    """Make this package importable inside Python workers."""
+    """Make this package importable inside Python workers, and bound the text they are sent at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     ship_package(spark)
 
 
