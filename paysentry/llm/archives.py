@@ -112,8 +112,9 @@ def iterate_frames(file, block: int = 1 << 20) -> Iterator[bytes]:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from a bounded, seeded sample of pages; raw samples if they are too few to train on."""
+    picked = pages.select("page_id").dropna().orderBy(seeded_position(3, "page_id"), "page_id").limit(SAMPLE_PAGES)
     rows = (pages.select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_CHARS).alias("html"))
-            .orderBy(seeded_position(3, "page_id"), "page_id").limit(SAMPLE_PAGES).collect())
+            .join(F.broadcast(picked.distinct()), "page_id").orderBy("page_id", "html").limit(SAMPLE_PAGES).collect())
     samples = [format_record(r.page_id, r.url, r.html.encode(), "00" * 20, None) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
