@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.casts import ratio
+from paysentry.session import new_run_dir
 
 
 def mean_cents(total: Column, n: Column) -> Column:
@@ -180,20 +181,23 @@ def distributed_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                      partitions: int | None = None) -> DataFrame:
     """1-based rank of every row in a total order, without gathering rows in one task.
 
-    Rows are range-partitioned and sorted on ``order``; each row's position
-    inside its partition comes from ``monotonically_increasing_id`` and each
-    partition's offset from a per-partition count, whose size is the number
-    of partitions.  ``order`` must be a total order (unique keys).
+    Rows are range-partitioned on ``order`` and written once with their
+    partition and place in it; counting and numbering both read that copy, as
+    a second range shuffle may draw other boundaries.  ``order`` must be a
+    total order (unique keys).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "ranked-rows")
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+       .select("*", F.spark_partition_id().alias("_pid"), place.alias("_place")).write.parquet(path))
+    placed = spark.read.parquet(path)
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-                  .withColumn(name, (F.col("_off") + pos + 1).cast("bigint"))
-                  .drop("_pid", "_mid", "_off"))
+    return (placed.join(F.broadcast(offsets), "_pid")
+                  .withColumn(name, (F.col("_off") + F.col("_place") + 1).cast("bigint"))
+                  .drop("_pid", "_place", "_off"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:

@@ -1,7 +1,7 @@
 """Shared Silver state for jobs over one data folder.
 
 Many jobs start from the same Silver tables.  They are built once per Spark
-application and data folder, written as Parquet under the shared storage
+application and state of the data folder's files, written as Parquet under the shared storage
 folder, and read back, which cuts lineage and lets every later job scan the
 materialised tables (with pushdown and pruning) instead of recomputing them.
 """
@@ -9,7 +9,6 @@ materialised tables (with pushdown and pruning) instead of recomputing them.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +16,32 @@ from paysentry.operators import silver as silver_ops
 from paysentry.session import ensure_utc, path_exists, storage_root
 from paysentry.sources.tables import read_table
 
-_BUILT: dict[tuple[str, str, str], str] = {}
+_BUILT: dict[tuple[str, str, str, str], str] = {}
 
 
 def _folder(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
     return f"{storage_root(spark)}/silver-state/{spark.sparkContext.applicationId}-{tag}"
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the input files' names, sizes and times, which changes when rows arrive."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    listing = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while listing.hasNext():
+        file = listing.next()
+        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:10]
+
+
 def _materialise(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    state = _input_state(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, state, name)
     path = _BUILT.get(key)
     if path is None or not path_exists(spark, path + "/_SUCCESS"):
-        path = f"{_folder(spark, data_dir)}/{name}"
+        path = f"{_folder(spark, data_dir)}-{state}/{name}"
         build().write.mode("overwrite").parquet(path)
         _BUILT[key] = path
     return spark.read.parquet(path)

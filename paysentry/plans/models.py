@@ -183,15 +183,16 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _workspace(spark, data_dir)
-    _sweep(spark, data_dir)
+    sweep = _sweep(spark, data_dir)
     if "model_types" not in ws["done"]:
         f = ml_feature_table(spark, data_dir).cache()
         version = models.data_version(f)
-        for mt in models.MODEL_TYPES:
+        ws["done"]["model_types"] = [
             models.train_and_record(spark, f, models.RunConfig(model_type=mt), ws["runs"], ws["models"],
-                                    train_metrics=True, version=version)
-        ws["done"]["model_types"] = True
-    return models.rank_runs(spark.read.parquet(ws["runs"]))
+                                    train_metrics=True, version=version)["run_id"] for mt in models.MODEL_TYPES]
+    runs = spark.read.parquet(ws["runs"])
+    compared = (F.col("parent_run_id") == sweep) | F.col("run_id").isin(ws["done"]["model_types"])
+    return models.rank_runs(runs.where(compared))
 
 
 def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +231,11 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "score", (F.col("score") >= thr).alias("alert"), F.lit(thr).alias("threshold"),
         F.lit(MODEL_NAME).alias("model_name"), F.lit(champ["version"]).cast("int").alias("model_version"),
         F.lit(champ["run_id"]).alias("run_id"), F.current_timestamp().alias("scored_at"))
-    out = f"{ws['predictions']}/{champ['version']}"
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    batch = new_run_dir(spark, "scored-batch")
+    scored.write.parquet(batch)
+    scored = spark.read.parquet(batch)
+    scored.write.mode("append").parquet(f"{ws['predictions']}/{champ['version']}")
+    return scored
 
 
 def monitor_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:

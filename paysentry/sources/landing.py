@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysentry.session import path_exists
+
 # CSV text round-trips exactly: spaces are kept, NULL is an empty field and an
 # empty string is a quoted empty field.
 CSV_TEXT_OPTIONS = {
@@ -65,6 +67,10 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return r.json(path)
 
 
+#: Streams load new files whatever their dates; by default Spark skips those a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per raw line."""
     return spark.read.text(path)
@@ -94,8 +100,11 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, table_path: str, che
     """
     stream = (spark.readStream.schema(text_schema(columns)).options(**CSV_TEXT_OPTIONS)
                    .option("pathGlobFilter", file_pattern).option("recursiveFileLookup", "true")
-                   .csv(landing_dir))
+                   .option("maxFileAge", ANY_AGE).csv(landing_dir))
+    before = spark.read.parquet(table_path).count() if path_exists(spark, f"{table_path}/_spark_metadata") else 0
     q = (stream.writeStream.format("parquet").option("path", table_path)
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).outputMode("append").start())
     q.awaitTermination()
-    return sum(p.get("numInputRows", 0) for p in q.recentProgress)
+    if not path_exists(spark, f"{table_path}/_spark_metadata"):
+        return 0
+    return spark.read.schema(text_schema(columns)).parquet(table_path).count() - before

@@ -247,6 +247,10 @@ def current_batch_watermark(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+#: Micro-batches whose progress a run keeps; Spark's own default of 100 would lose the first ones of a long run.
+PROGRESS_KEPT = "1000000"
+
+
 def run_available(stream: DataFrame, checkpoint: str, sink: str | Callable[[DataFrame, int], None],
                   mode: str = "append", fmt: str = "parquet", state_partitions: int | None = None):
     """Process everything pending, then stop; returns the finished query for its progress.
@@ -256,7 +260,8 @@ def run_available(stream: DataFrame, checkpoint: str, sink: str | Callable[[Data
     """
     spark = stream.sparkSession
     parts = None if state_partitions is None else str(state_partitions)
-    with current_batch_watermark(spark), _conf(spark, "spark.sql.shuffle.partitions", parts):
+    with (current_batch_watermark(spark), _conf(spark, "spark.sql.shuffle.partitions", parts),
+          _conf(spark, "spark.sql.streaming.numRecentProgressUpdates", PROGRESS_KEPT)):
         return _run(stream, checkpoint, sink, mode, fmt)
 
 
