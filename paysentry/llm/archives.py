@@ -106,7 +106,7 @@ def iterate_frames(file, block: int = 1 << 20) -> Iterator[bytes]:
         if frame.eof:
             yield b"".join(parts)
             data, frame, parts = frame.unused_data, reader.decompressobj(), []
-    if any(parts):
+    if parts:
         raise zstandard.ZstdError("the last frame is cut short")
 
 
@@ -150,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = SHARED_FROM
                     if out:
                         out.close()
                     name = f"pages-{uuid.uuid4().hex}.warc.zst"
-                    out = store.open_output_stream(f"{root}/{name}")
+                    out = store.open_output_stream(f"{root}/{name}", compression=None)
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                     listed.append([f"{folder}/{name}", 0])
                 out.write(compressor.compress(format_record(*(value.as_py() for value in row))))
@@ -172,7 +172,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     def records(path: str) -> Iterator[tuple]:
         store, at = open_store(path)
-        with store.open_input_stream(at) as file:
+        with store.open_input_stream(at, compression=None) as file:
             try:
                 for record in iterate_frames(file):
                     try:

@@ -2,9 +2,9 @@
 
 A credential is random, so it does not compress, even next to text and names
 like those around it.  Every candidate string in a sensitive context is
-measured by its marginal cost: the bytes that zstandard needs for the
-surrounding text with the candidate, less those without it, after priming the
-compressor with common identifiers.  Words, paths and repeated names cost
+measured by its marginal cost: the bytes that zstandard needs for a dictionary
+of common words and identifiers, the surrounding text and the candidate, less
+those without the candidate.  Words, paths and repeated names cost
 little; keys and passwords cost nearly as many bytes as they have characters.
 """
 
@@ -39,6 +39,13 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,}")
 #: Characters after a sensitive word in which a candidate must start, and those around it that it is compressed with.
 REACH, SURROUNDINGS = 48, 400
 
+#: Ordinary prose, so that the compressor knows how common each letter is even in a short text.
+ORDINARY = b"""
+The quick report on international organizations was written in straightforward language so that everyone could
+understand what happened between the government and its representatives. Nevertheless some questions about the
+responsibility for these decisions remain open, and a number of people would rather have seen further information
+before anything was published.
+"""
 #: Common identifiers and values that often follow a sensitive word without being secret.
 IDENTIFIERS = b"""
 access_token refresh_token client_secret client_id api_key authorization authentication credentials
@@ -51,7 +58,7 @@ tokenizer tokenization max_tokens num_tokens token_type_ids input_tokens output_
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 xxxxxxxxxxxxxxxx ****************
 """
 #: Least marginal bytes per character of a reported string.
-NOVEL_FROM = 0.8
+NOVEL_FROM = 0.74
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())])
 _SPANS = T.ArrayType(T.StructType([
@@ -63,13 +70,12 @@ class NoveltyMeter:
     """Marginal compressed bytes per character of a string, given the text around it."""
 
     def __init__(self) -> None:
-        primer = zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(
-            dict_data=primer, compression_params=zstandard.ZstdCompressionParameters.from_level(
-                9, write_content_size=False, write_dict_id=False)).compress
+        self._compress = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(
+            9, write_content_size=False)).compress
 
     def __call__(self, text: str, start: int, end: int) -> float:
-        around = (text[max(0, start - SURROUNDINGS):start] + "\n" + text[end:end + SURROUNDINGS]).encode()
+        around = text[max(0, start - SURROUNDINGS):start] + "\n" + text[end:end + SURROUNDINGS]
+        around = ORDINARY + IDENTIFIERS + around.encode()
         found = text[start:end].encode()
         return (len(self._compress(around + found)) - len(self._compress(around))) / len(found)
 
