@@ -118,7 +118,7 @@ def _usable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = documents.triage_orders(ctx.table(spark, data_dir, "order_docs"))
     return t.where(F.col("status") == "usable").select(
         "line_id", "order_id", "order_status", "customer_id", "total", "item_list", "updated_at", "created_at",
-        "coupon")
+        "coupon", "snapshot_country")
 
 
 def order_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +139,21 @@ def paid_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.sum(documents.line_amount(F.col("i"))), 2).cast("decimal(18,2)").alias("revenue"))
 
 
+def order_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of paid orders per customer country, to check order documents against the Silver customers.
+
+    Orders of unknown customers stay, in a group of their own; ``country_differs``
+    counts orders whose document names another country than Silver does.
+    """
+    paid = documents.latest_orders(_usable_orders(spark, data_dir)).where(F.col("order_status") == "paid")
+    known = ctx.customers(spark, data_dir).select("customer_id", "country", F.lit(True).alias("known"))
+    differs = F.col("known") & ~F.col("snapshot_country").eqNullSafe(F.col("country"))
+    return (paid.join(known, "customer_id", "left")
+            .groupBy("country", F.coalesce("known", F.lit(False)).alias("known_customer"))
+            .agg(F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+                 F.sum("total").cast("decimal(18,2)").alias("revenue"), F.count_if(differs).alias("country_differs")))
+
+
 # --- Change data -------------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
