@@ -20,7 +20,7 @@ a running maximum over at most one row per step and key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions import casts
@@ -65,20 +65,23 @@ def silver_products(goods: DataFrame) -> DataFrame:
                           F.col("r.price").cast("decimal(12,2)").alias("price")))
 
 
-def _newest_by_step(classified: DataFrame) -> DataFrame:
-    """For each key and each step at which it received rows, its newest version so far.
+def recency() -> Column:
+    """How new a received version is; the largest value is the newest version.
 
-    Newest is ``updated_at`` descending with NULLs last, then batch, then
-    ``ingested_at``; the raw text breaks any remaining tie deterministically.
+    Versions compare by ``updated_at`` (a missing one is oldest), then batch,
+    then ``ingested_at``; the raw text breaks any remaining tie.
     """
-    order = F.struct(
+    return F.struct(
         F.col("t_updated_at").isNotNull().alias("has_ts"), F.col("t_updated_at").alias("ts"),
         F.col("batch_sort").alias("b"), F.col("ingested_at").alias("ing"),
-        F.struct(*RAW_FIELDS).alias("raw"),
-    )
+        F.struct(*RAW_FIELDS).alias("raw"))
+
+
+def _newest_by_step(classified: DataFrame) -> DataFrame:
+    """For each key and each step at which it received rows, its newest version so far."""
     payload = F.struct(*[c for c in classified.columns if c != "record_key"])
     per_step = (classified.groupBy("record_key", F.col("batch_sort").alias("step"))
-                          .agg(F.max(F.struct(order.alias("o"), payload.alias("v"))).alias("best")))
+                          .agg(F.max(F.struct(recency().alias("o"), payload.alias("v"))).alias("best")))
     running = Window.partitionBy("record_key").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     return per_step.select("record_key", "step", F.max("best").over(running).alias("newest"))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from paysentry.functions import casts
 from paysentry.functions.scalars import attach_row
 from paysentry.operators import analytics, quality
-from paysentry.operators.silver import SILVER_COLUMNS, QUARANTINE_COLUMNS
+from paysentry.operators.silver import QUARANTINE_COLUMNS, SILVER_COLUMNS, recency
 from paysentry.plans import context as ctx
+from paysentry.session import new_run_dir, path_exists
 
 CATEGORIES = ["electronics", "home", "books", "sports", "fashion"]
 CHANNELS = ["card", "wallet", "transfer"]
@@ -42,16 +43,21 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Gold -------------------------------------------------------------------
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.daily_sales(ctx.transactions(spark, data_dir), ctx.customers(spark, data_dir),
-                                 ctx.products(spark, data_dir))
+    """The Gold table of daily sales, which the sales reports read."""
+    return ctx.cached(spark, data_dir, "gold_daily_sales", lambda: analytics.daily_sales(
+        ctx.transactions(spark, data_dir), ctx.customers(spark, data_dir), ctx.products(spark, data_dir)))
 
 
 def gold_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.customer_risk(ctx.transactions(spark, data_dir), ctx.customers(spark, data_dir))
+    """The Gold table of each customer's purchases and frauds."""
+    return ctx.cached(spark, data_dir, "gold_customer_risk", lambda: analytics.customer_risk(
+        ctx.transactions(spark, data_dir), ctx.customers(spark, data_dir)))
 
 
 def gold_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.batch_summary(ctx.transactions(spark, data_dir), ctx.quarantine(spark, data_dir))
+    """The Gold table of accepted and rejected payments per batch."""
+    return ctx.cached(spark, data_dir, "gold_batch_summary", lambda: analytics.batch_summary(
+        ctx.transactions(spark, data_dir), ctx.quarantine(spark, data_dir)))
 
 
 # --- Reports on raw and classified payments ---------------------------------
@@ -95,9 +101,7 @@ def batch_quality_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_version_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received version of each transaction, ranked newest first, marking Silver's."""
     c = ctx.classified(spark, data_dir).where(F.col("t_transaction_id").isNotNull())
-    newest_first = Window.partitionBy("t_transaction_id").orderBy(
-        F.col("t_updated_at").desc_nulls_last(), F.col("batch_sort").desc(), F.col("ingested_at").desc(),
-        F.col("version_key").desc())
+    newest_first = Window.partitionBy("t_transaction_id").orderBy(recency().desc())
     held = ctx.transactions(spark, data_dir).select(F.col("version_key").alias("_held"))
     ranked = c.select(
         F.col("t_transaction_id").alias("transaction_id"), "source_batch_id",
@@ -204,8 +208,7 @@ def reconcile_layers(bronze: DataFrame, classified: DataFrame, silver: DataFrame
     credited = silver.where(F.col("source_batch_id") == batch).join(earlier_ids, "transaction_id", "left_semi")
     newest_in_batch = (classified.where((F.col("source_batch_id") == batch) & F.col("quality_reason").isNull())
                        .groupBy(F.col("t_transaction_id").alias("transaction_id"))
-                       .agg(F.max(F.struct(F.col("t_updated_at"), F.col("ingested_at"), F.col("version_key"),
-                                           F.col("t_amount"))).alias("nv")))
+                       .agg(F.max(F.struct(recency().alias("order"), "t_amount")).alias("nv")))
     corr = (credited.join(newest_in_batch, "transaction_id", "left")
                     .agg(F.count_if(~F.coalesce(F.col("amount") == F.col("nv.t_amount"), F.lit(False))).alias("bad")))
     checks = [
@@ -223,35 +226,54 @@ def reconcile_layers(bronze: DataFrame, classified: DataFrame, silver: DataFrame
 
 
 class ValidationFailed(RuntimeError):
-    """A reconciliation check failed."""
+    """A reconciliation check failed, or a rerun of a batch changed its tables."""
 
 
-_AUDITS: dict[tuple[str, str], str] = {}
+AUDIT_METRICS = ["silver_rows", "quarantine_rows", "gold_rows", "gold_total_amount"]
+
+
+def append_audit(spark: SparkSession, audit: str, id_name: str, batch: str, metrics: DataFrame, run_order: int) -> None:
+    """Append a run's one row of ``metrics`` to the audit table.
+
+    Raises :class:`ValidationFailed`, and appends nothing, when the previous
+    run had the same batch but other metrics: a rerun must change nothing.
+    """
+    found = metrics.select(*AUDIT_METRICS).first()
+    if path_exists(spark, audit):
+        last = spark.read.parquet(audit).orderBy(F.desc("run_order")).first()
+        before = [last[name] for name in AUDIT_METRICS]
+        if last["expected_batch_id"] == batch and before != list(found):
+            raise ValidationFailed(f"batch {batch}: a rerun changed {AUDIT_METRICS} from {before} to {list(found)}")
+    row = spark.createDataFrame([found], metrics.select(*AUDIT_METRICS).schema)
+    (row.select(F.expr("uuid()").alias(id_name), F.lit(batch).alias("expected_batch_id"), *AUDIT_METRICS,
+                F.current_timestamp().alias("recorded_at"), F.lit(run_order).alias("run_order"))
+        .write.mode("append").parquet(audit))
+
+
+#: The audit table of each application and data folder, and how many runs it has.
+_AUDITS: dict[tuple[str, str], tuple[str, int]] = {}
 
 
 def batch_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks for batch_006 after the full batch run; appends an audit row, fails on a broken check.
 
-    A rerun on the same batch appends a row with the same metrics, which is
-    compared with the previous one.
+    A rerun on the same batch must find the metrics of the run before it, or it fails too.
     """
-    from paysentry.session import new_run_dir
     batch = "batch_006"
     silver, quarantine = ctx.transactions(spark, data_dir), ctx.quarantine(spark, data_dir)
     daily = gold_daily_sales(spark, data_dir)
     checks = reconcile_layers(quality.unify_batches(ctx.table(spark, data_dir, "payments")),
                               ctx.classified(spark, data_dir), silver, quarantine, daily,
-                              analytics.batch_summary(silver, quarantine), batch)
+                              gold_batch_summary(spark, data_dir), batch)
     checks = checks.cache()
     key = (spark.sparkContext.applicationId, data_dir)
-    audit = _AUDITS.setdefault(key, new_run_dir(spark, "audit"))
+    audit, runs = _AUDITS.get(key) or (new_run_dir(spark, "audit"), 0)
+    _AUDITS[key] = (audit, runs + 1)
     metrics = attach_row(attach_row(silver.agg(F.count(F.lit(1)).alias("silver_rows")),
                                     quarantine.agg(F.count(F.lit(1)).alias("quarantine_rows"))),
                          daily.agg(F.count(F.lit(1)).alias("gold_rows"),
                                    F.sum("total_amount").cast("decimal(18,2)").alias("gold_total_amount")))
-    metrics.select(F.expr("uuid()").alias("run_id"), F.lit(batch).alias("expected_batch_id"), "silver_rows",
-                   "quarantine_rows", "gold_rows", "gold_total_amount",
-                   F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(audit)
+    append_audit(spark, audit, "run_id", batch, metrics, runs)
     failed = [r["control"] for r in checks.where(~F.col("passed")).collect()]
     if failed:
         raise ValidationFailed(f"batch {batch}: failed checks {failed}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.scalars import attach_row
 from paysentry.operators import cdc, documents, kv
 from paysentry.plans import context as ctx
+from paysentry.session import new_run_dir
 
 PROFILE_COLS = ["country", "segment", "email"]
 
@@ -17,7 +18,9 @@ PROFILE_COLS = ["country", "segment", "email"]
 # --- Key-value ----------------------------------------------------------------
 
 def kv_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kv.kv_profiles(ctx.customers(spark, data_dir), ctx.transactions(spark, data_dir))
+    """The key-value table of customer profiles, which the lookups and placements read."""
+    return ctx.cached(spark, data_dir, "kv_profiles", lambda: kv.kv_profiles(
+        ctx.customers(spark, data_dir), ctx.transactions(spark, data_dir)))
 
 
 def kv_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +106,28 @@ def multi_device_fraud_documents(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- Order documents -------------------------------------------------------------
 
+ORDER_COLS = ["line_id", "order_id", "order_status", "customer_id", "total", "items", "item_list", "updated_at",
+              "created_at", "coupon", "snapshot_country"]
+
+
+def _usable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table of usable order documents."""
+    return ctx.cached(spark, data_dir, "usable_orders", lambda: documents.triage_orders(
+        ctx.table(spark, data_dir, "order_docs")).where(F.col("status") == "usable").select(*ORDER_COLS))
+
+
+def _rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of order lines that are no usable document, with their raw text and status."""
+    return ctx.cached(spark, data_dir, "rejected_orders", lambda: documents.triage_orders(
+        ctx.table(spark, data_dir, "order_docs")).where(F.col("status") != "usable")
+        .select("line_id", "raw_json", "status"))
+
+
 def order_document_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = documents.triage_orders(ctx.table(spark, data_dir, "order_docs"))
-    return t.select("line_id", "status", "order_id", "order_status", "customer_id", "total", "items")
+    """Write usable orders and rejected lines to their tables; return every line's status and typed fields."""
+    usable = _usable_orders(spark, data_dir).withColumn("status", F.lit("usable"))
+    return (usable.unionByName(_rejected_orders(spark, data_dir), allowMissingColumns=True)
+            .select("line_id", "status", "order_id", "order_status", "customer_id", "total", "items"))
 
 
 def document_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +136,6 @@ def document_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "total"])
 
 
-def _usable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = documents.triage_orders(ctx.table(spark, data_dir, "order_docs"))
-    return t.where(F.col("status") == "usable").select(
-        "line_id", "order_id", "order_status", "customer_id", "total", "item_list", "updated_at", "created_at",
-        "coupon", "snapshot_country")
-
-
 def order_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = documents.latest_orders(_usable_orders(spark, data_dir))
     items_total = documents.items_total(F.coalesce(F.col("item_list"), F.array()))
@@ -175,7 +190,9 @@ def cdc_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.apply_changes(_feed(spark, data_dir), "customer_id", PROFILE_COLS)
+    """The profile table rebuilt from its change feed."""
+    return ctx.cached(spark, data_dir, "profiles", lambda: cdc.apply_changes(
+        _feed(spark, data_dir), "customer_id", PROFILE_COLS))
 
 
 def cdc_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +204,24 @@ def cdc_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_table_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An update, a delete and an insert on the compacted profile table, as change rows."""
-    state = cdc_apply_changes(spark, data_dir).select("customer_id", *PROFILE_COLS)
-    s1, c1 = cdc.mutate_rows(state, "update", 61,
-                             (F.col("country") == "UY") & (F.col("segment") == "regular"),
-                             {"segment": F.lit("premium")})
-    s2, c2 = cdc.mutate_rows(s1, "delete", 62, F.col("email").isNull())
+    """An update, a delete and an insert on the compacted profile table.
+
+    Each statement writes the new table state as a snapshot of its own and
+    appends its change rows to a feed, which is returned.
+    """
     new = spark.createDataFrame([(999999999999999, "AR", "new", "new@example.test")],
                                 "customer_id bigint, country string, segment string, email string")
-    _, c3 = cdc.mutate_rows(s2, "insert", 63, new_rows=new)
-    return c1.unionByName(c2).unionByName(c3)
+    statements = {
+        61: {"op": "update", "predicate": (F.col("country") == "UY") & (F.col("segment") == "regular"),
+             "values": {"segment": F.lit("premium")}},
+        62: {"op": "delete", "predicate": F.col("email").isNull()},
+        63: {"op": "insert", "new_rows": new},
+    }
+    table = new_run_dir(spark, "profile_table")
+    state = cdc_apply_changes(spark, data_dir).select("customer_id", *PROFILE_COLS)
+    for version, statement in statements.items():
+        after, changes = cdc.mutate_rows(state, version=version, **statement)
+        changes.write.mode("append").parquet(f"{table}/changes")
+        after.write.parquet(f"{table}/version-{version}")
+        state = spark.read.parquet(f"{table}/version-{version}")
+    return spark.read.parquet(f"{table}/changes")

@@ -141,6 +141,16 @@ def tumbling_sales(valid: DataFrame, size: str = "5 minutes", keys: tuple[str, .
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "purchases", "amount")
 
 
+def tumbling_revisions(valid: DataFrame, size: str = "5 minutes", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The windows of :func:`tumbling_sales` for update mode, each revision with the arrival that caused it."""
+    cause = F.max(F.when(_is_purchase(), F.col("arrival"))).alias("arrival")
+    agg = (with_event_time(valid, delay).groupBy(F.window("event_ts", size).alias("w"), "payment_channel")
+           .agg(cause, *_purchase_aggs()))
+    return agg.where(F.col("purchases") > 0).select(
+        "arrival", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "payment_channel",
+        "purchases", "amount")
+
+
 def hopping_sales(valid: DataFrame, size: str = "10 minutes", slide: str = "5 minutes",
                   delay: str = WATERMARK_DELAY) -> DataFrame:
     """Purchases and amount in overlapping windows, all channels together."""
