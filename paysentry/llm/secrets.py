@@ -6,11 +6,14 @@ measured by its marginal cost: the bytes that zstandard needs for a dictionary
 of common words and identifiers, the surrounding text and the candidate, less
 those without the candidate.  Words, paths and repeated names cost
 little; keys and passwords cost nearly as many bytes as they have characters.
+A private key between its BEGIN and END lines is one secret, and what follows a
+secret is measured too, so keys and lists over many lines are found whole.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 import zstandard
@@ -36,7 +39,14 @@ SENSITIVE = re.compile(r"(passw|passphrase|secret|token|api.?key|credential|priv
 SENSITIVE_NAMES = ("passw", "passphrase", "secret", "token", "api", "credential", "private", "bearer", "authori")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,}")
 
-#: Characters after a sensitive word in which a candidate must start, and those around it that it is compressed with.
+#: The line before a private key; the key ends at the next such dashes, those of its END line.
+KEY_HEAD, DASHES = re.compile(r"PRIVATE KEY(?: BLOCK)?-----"), "-----"
+#: The lines of a key whose END line is missing, the last of them of any length.
+KEY_LINES = re.compile(r"""(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{40,})+(?:(?:\s|\\[nr])[A-Za-z0-9+/=]+(?=[\n\r\\"']|$))?""")
+#: What may stand between the lines of one secret; in quoted source code the n of a line break joins the next line.
+LINE_BREAK = re.compile(r"""["',+\s\\]*[\s\\]["',+\s\\]*""")
+
+#: Characters after a sensitive word or a secret in which a candidate must start, and those around it that it is compressed with.
 REACH, SURROUNDINGS = 48, 400
 
 #: Ordinary prose, so that the compressor knows how common each letter is even in a short text.
@@ -73,13 +83,50 @@ class NoveltyMeter:
         self._compress = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(
             9, write_content_size=False)).compress
 
-    def __call__(self, text: str, start: int, end: int) -> float:
-        around = text[max(0, start - SURROUNDINGS):start] + "\n" + text[end:end + SURROUNDINGS]
+    def __call__(self, text: str, start: int, end: int, since: int | None = None) -> float:
+        """``since`` is where a secret starts that the string continues; its lines make each other look common."""
+        if since is None:
+            around = text[max(0, start - SURROUNDINGS):start] + "\n" + text[end:end + SURROUNDINGS]
+        else:
+            around = text[max(0, since - SURROUNDINGS):since] + "\n"
         around = ORDINARY + IDENTIFIERS + around.encode()
         found = text[start:end].encode()
         return (len(self._compress(around + found)) - len(self._compress(around))) / len(found)
 
 
+def private_keys(text: str, novelty: NoveltyMeter) -> list[tuple[int, int]]:
+    """Start and end of what stands between the BEGIN and END lines of private keys, unless nothing in it is new.
+
+    A key that is cut off goes as far as its lines do.
+    """
+    keys = []
+    for head in KEY_HEAD.finditer(text):
+        end = text.find(DASHES, head.end())
+        if end < 0 or not text.startswith("-----END", end):
+            end = lines.end() if (lines := KEY_LINES.match(text, head.end())) else head.end()
+        if any(novelty(text, *m.span()) >= NOVEL_FROM for m in CANDIDATE.finditer(text, head.end(), end)):
+            body = text[head.end():end]
+            keys.append((end - len(body.lstrip()), head.end() + len(body.rstrip())))
+    return keys
+
+
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches of text without overlaps, in order."""
+    out = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def overlapping(taken: list[tuple[int, int]], start: int, end: int) -> int | None:
+    """End of the last of the ``taken`` stretches that shares characters with start to end, or None."""
+    at = bisect_left(taken, (end,)) - 1
+    return taken[at][1] if at >= 0 and taken[at][1] > start else None
+
+
 def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of every secret in the whole text, in code points, by start and kind."""
     if not text:
@@ -91,15 +138,23 @@ def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[str, int
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     spans = [(kind, start, end, novelty(text, start, end)) for kind, start, end in found]
     if any(name in lower for name in SENSITIVE_NAMES):
-        taken, last = sorted((start, end) for _, start, end in found), -1
+        keys = private_keys(text, novelty)
+        spans += [("novel", *key, novelty(text, *key)) for key in keys]
+        taken, last = joined([(start, end) for _, start, end in found] + keys), -1
         for word in SENSITIVE.finditer(text):
-            at = max(word.end(), last)
-            while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + REACH:
+            at, reach, since = max(word.end(), last), word.end() + REACH, None
+            while (m := CANDIDATE.search(text, at)) and m.start() <= reach:
+                if since is not None and not LINE_BREAK.fullmatch(text, at, m.start()):
+                    since = None
                 at = last = m.end()
-                if any(start < m.end() and m.start() < end for start, end in taken):
-                    continue
-                if (cost := novelty(text, *m.span())) >= NOVEL_FROM:
+                if (near := overlapping(taken, *m.span())) is not None:
+                    at = last = max(at, near)
+                elif (cost := novelty(text, *m.span(), since)) >= NOVEL_FROM:
                     spans.append(("novel", *m.span(), cost))
+                else:
+                    since = None
+                    continue
+                reach, since = at + REACH, m.start() if since is None else since
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
