@@ -39,6 +39,12 @@ SENSITIVE = re.compile(r"(passw|passphrase|secret|token|api.?key|credential|priv
 SENSITIVE_NAMES = ("passw", "passphrase", "secret", "token", "api", "credential", "private", "bearer", "authori")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,}")
 
+#: The value assigned to a name that holds a sensitive word: a whole string in quotes, or as far as a bare one goes.
+VALUE = re.compile(r"""[\w.-]*["'\]]*\s*(?::=|=>|[:=])\s*(?:(["'`])((?:(?!\1)\S){6,})\1|([A-Za-z0-9+/_=~!@#$%^&*.?-]{6,}))""",
+                   re.ASCII)
+#: Values that only name where the secret is kept.
+REFERENCE = re.compile(r"\$\{[^{}]*\}|\$[A-Z]+(?:_[A-Z]+)*|%\(\w+\)s|\{\{[^{}]*\}\}")
+
 #: The line before a private key; the key ends at the next such dashes, those of its END line.
 KEY_HEAD, DASHES = re.compile(r"PRIVATE KEY(?: BLOCK)?-----"), "-----"
 #: The lines of a key whose END line is missing, the last of them of any length.
@@ -143,18 +149,24 @@ def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[str, int
         taken, last = joined([(start, end) for _, start, end in found] + keys), -1
         for word in SENSITIVE.finditer(text):
             at, reach, since = max(word.end(), last), word.end() + REACH, None
-            while (m := CANDIDATE.search(text, at)) and m.start() <= reach:
-                if since is not None and not LINE_BREAK.fullmatch(text, at, m.start()):
+            value = VALUE.match(text, at) if at == word.end() else None
+            if value and REFERENCE.fullmatch(value[2] or value[3]):
+                at, value = value.end(), None
+            while value or (m := CANDIDATE.search(text, at)) and m.start() <= reach:
+                start, end = value.span(2 if value[1] else 3) if value else m.span()
+                quoted, value = bool(value and value[1]), None
+                if since is not None and not LINE_BREAK.fullmatch(text, at, start):
                     since = None
-                at = last = m.end()
-                if (near := overlapping(taken, *m.span())) is not None:
-                    at = last = max(at, near)
-                elif (cost := novelty(text, *m.span(), since)) >= NOVEL_FROM:
-                    spans.append(("novel", *m.span(), cost))
-                else:
+                at = last = end
+                near = overlapping(taken, start, end)
+                if near is not None and near >= end and overlapping(taken, start, start + 1) == near:
+                    at = last = near
+                elif (cost := novelty(text, start, end, since)) >= NOVEL_FROM or near is not None and quoted:
+                    spans.append(("novel", start, end, cost))
+                elif near is None:
                     since = None
                     continue
-                reach, since = at + REACH, m.start() if since is None else since
+                reach, since = at + REACH, start if since is None else since
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
