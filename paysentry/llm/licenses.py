@@ -3,8 +3,9 @@
 A logistic regression over sparse word n-grams learns the licence families
 from notices, whole and in part, against ordinary text about software, law and
 publishing.  Its probability of *no licence* is calibrated on held-out text.
-A prediction counts only if enough of the paragraph's wording also occurs in
-the family's own notices.
+Within a paragraph, the stretches that read like a notice are classified each
+by itself, however much other text stands around them.  A prediction counts only
+if enough of the stretch's wording also occurs in the family's own notices.
 """
 
 from __future__ import annotations
@@ -85,10 +86,12 @@ OTHER_TEXT = (
     "In any case you can obtain one of the forms at the public office, free of charge.",
 )
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-#: Words per scored window of a long paragraph, and how far the windows are apart.
+#: Words per scored window of a long stretch, and how far the windows are apart.
 WINDOW, HOP = 60, 30
-#: Share of held-out ordinary text that may pass as a licence, and of a paragraph's wording that notices must hold.
+#: Share of held-out ordinary text that may pass as a licence, and of a stretch's wording that notices must hold.
 FALSE_ALARMS, CONFIRM_FROM = 0.002, 0.4
+#: Word pairs of notices that a stretch inside other text has at least.
+LEAST_PAIRS = 3
 
 _FOUND = T.ArrayType(T.StructType([
     T.StructField("family", T.StringType()), T.StructField("paragraph", T.IntegerType()),
@@ -104,6 +107,31 @@ def ngrams(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:])), *map(" ".join, zip(words, words[1:], words[2:]))}
 
 
+def dense_stretches(hits: list[bool]) -> list[tuple[int, int]]:
+    """Start and end of the longest separate stretches of which more than CONFIRM_FROM are hits, in one pass.
+
+    These are all maximal scoring subsequences (Ruzzo and Tompa) with a miss weighted so that a stretch scores
+    above zero exactly if it is dense enough.
+    """
+    miss, total, found = CONFIRM_FROM / (1 - CONFIRM_FROM), 0.0, []
+    for at, hit in enumerate(hits):
+        if not hit:
+            total -= miss
+            continue
+        start, end, before, total = at, at + 1, total, total + 1
+        after = total
+        while True:
+            j = len(found) - 1
+            while j >= 0 and found[j][2] >= before:
+                j -= 1
+            if j < 0 or found[j][3] >= after:
+                break
+            start, before = found[j][0], found[j][2]
+            del found[j:]
+        found.append((start, end, before, after))
+    return [(start, end) for start, end, _, _ in found]
+
+
 class LicenseModel:
     """Multinomial logistic regression over the n-grams of the notices; class 0 is *no licence*."""
 
@@ -172,9 +200,14 @@ class LicenseModel:
         found = []
         for at, paragraph in enumerate((text or "").split("\n")):
             words, best = words_of(paragraph), {}
-            for start in range(0, max(1, len(words) - WINDOW + HOP), HOP):
-                if hit := self.classify(words[start:start + WINDOW]):
-                    best[hit[0]] = max(best.get(hit[0], (0.0, 0.0)), hit[1:])
+            hits = [pair in self.all_wording for pair in zip(words, words[1:])]
+            for first, last in dense_stretches(hits):
+                if sum(hits[first:last]) < min(LEAST_PAIRS, CONFIRM_FROM * len(hits)):
+                    continue
+                stretch = words[first:last + 1]
+                for start in range(0, max(1, len(stretch) - WINDOW + HOP), HOP):
+                    if hit := self.classify(stretch[start:start + WINDOW]):
+                        best[hit[0]] = max(best.get(hit[0], (0.0, 0.0)), hit[1:])
             found += [(family, at, *scores) for family, scores in sorted(best.items())]
         return found
 
