@@ -1,16 +1,18 @@
 """Licence scans: a word n-gram classifier names the licence of each paragraph, and its wording confirms it.
 
 A logistic regression over sparse word n-grams learns the licence families
-from notices, whole and in part, against ordinary text about software, law and
-publishing.  Its probability of *no licence* is calibrated on held-out text.
+from notices, whole and in part, against notices of other licences and ordinary
+text about software, law and publishing.  Its probability of *no licence* is calibrated on held-out ones.
 Within a paragraph, the stretches that read like a notice are classified each
 by itself, however much other text stands around them.  A prediction counts only
-if enough of the stretch's wording also occurs in the family's own notices.
+if enough of the stretch's wording also occurs in the family's own notices, and if it names the family or holds wording that no
+other licence has.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -68,6 +70,42 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work.", "Dedicated to the public domain under CC0 1.0 Universal."),
 }
+#: How a notice names its family, in lower-case words without punctuation.
+NAMES = {family: re.compile(name) for family, name in {
+    "Apache-2.0": r"\bapache (?:software )?(?:licen[sc]es?|2|v2|org licenses)\b(?!(?: version)? 1\.)",
+    "MIT": r"\bmit (?:style )?licen[sc]ed?\b|\b(?:identifier|licen[sc]e) mit\b",
+    "BSD": r"\bbsd (?:style |\d clause )?licen[sc]ed?\b|\b(?:identifier|licen[sc]e) bsd\b",
+    "GPL": r"\bgnu (?:general public|gpl)\b|\bgpl",
+    "LGPL": r"\b(?:lesser|library) general public\b|\blgpl",
+    "MPL": r"\bmozilla public\b|\bmpl\b",
+    "CC-BY": r"\b(?:cc by|commons attribution)\b(?! (?:sa|nc|nd|share ?alike|non ?commercial|no ?deriv\w*)\b)",
+    "CC-BY-SA": r"\b(?:cc by sa|commons attribution share ?alike)\b",
+    "CC-BY-NC": r"\b(?:cc by nc|commons attribution non ?commercial)\b(?! (?:sa|nd|share ?alike|no ?deriv\w*)\b)",
+    "CC0": r"\bcc0\b",
+}.items()}
+#: Notices of licences outside the families, many of which differ from a family's only by the name.
+OTHER_NOTICES = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+    "any later version.",
+    "Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-or-later",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Released under the ISC License.", "SPDX-License-Identifier: ISC",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "Licensed under the Eclipse Public License, version 2.0.", "SPDX-License-Identifier: EPL-2.0",
+    "Licensed under the European Union Public Licence, version 1.2.", "SPDX-License-Identifier: EUPL-1.2",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications.",
+    "Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0",
+    "Released under the Artistic License, version 2.0.", "SPDX-License-Identifier: Zlib",
+    "This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License.",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.",
+)
 #: Ordinary text that shares words with the notices.
 OTHER_TEXT = (
     "The driver must carry a valid license at all times and show it to the officer on request.",
@@ -88,10 +126,12 @@ OTHER_TEXT = (
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 #: Words per scored window of a long stretch, and how far the windows are apart.
 WINDOW, HOP = 60, 30
-#: Share of held-out ordinary text that may pass as a licence, and of a stretch's wording that notices must hold.
+#: Share of held-out other text that may pass as a licence, and of a stretch's wording that notices must hold.
 FALSE_ALARMS, CONFIRM_FROM = 0.002, 0.4
 #: Word pairs of notices that a stretch inside other text has at least.
 LEAST_PAIRS = 3
+#: Word pairs found in no other notice that confirm a family whose name is missing, and words around a stretch that may name it.
+OWN_PAIRS, NAME_WITHIN = 5, 2
 
 _FOUND = T.ArrayType(T.StructType([
     T.StructField("family", T.StringType()), T.StructField("paragraph", T.IntegerType()),
@@ -142,7 +182,11 @@ class LicenseModel:
         self.wording = [set(), *[set().union(*[set(zip(w := words_of(text), w[1:])) for text in texts])
                                  for texts in NOTICES.values()]]
         self.all_wording = set().union(*self.wording)
-        self.terms = {term: i for i, term in enumerate(sorted(set().union(*[ngrams(w) for _, w in notices])))}
+        others = [words_of(text) for text in OTHER_NOTICES]
+        elsewhere = Counter(pair for wording in self.wording for pair in wording)
+        elsewhere.update(pair for words in [*others, *map(words_of, OTHER_TEXT)] for pair in zip(words, words[1:]))
+        self.own_wording = [{pair for pair in wording if elsewhere[pair] == 1} for wording in self.wording]
+        self.terms = {term: i for i, term in enumerate(sorted(set().union(*map(ngrams, [*others, *[w for _, w in notices]]))))}
         common = sorted({w for _, words in notices for w in words} | {w for t in OTHER_TEXT for w in words_of(t)})
 
         def part(words: list[str], least: int) -> list[str]:
@@ -152,6 +196,8 @@ class LicenseModel:
 
         texts = [(label, part(words, max(5, len(words) // 3))) for label, words in notices for _ in range(variants)]
         texts += [(label, words) for label, words in notices for _ in range(5)]
+        some = lambda: list(rng.choice(common, rng.integers(0, 3)))
+        texts += [(0, some() + words + some()) for words in others for _ in range(variants // 2)]
         for text in OTHER_TEXT:
             texts += [(0, part(words_of(text), 4)) for _ in range(variants)]
         texts += [(0, list(rng.choice(common, rng.integers(1, 60)))) for _ in range(variants * len(OTHER_TEXT))]
@@ -180,8 +226,8 @@ class LicenseModel:
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
         return chances / chances.sum(axis=1, keepdims=True)
 
-    def classify(self, words: list[str]) -> tuple[str, float, float] | None:
-        """(family, probability, share of the wording found in its notices), or None."""
+    def classify(self, words: list[str], around: list[str]) -> tuple[str, float, float] | None:
+        """(family, probability, share of the wording found in its notices), or None; ``around`` may hold the name."""
         pairs = set(zip(words, words[1:]))
         if not pairs or len(pairs & self.all_wording) < CONFIRM_FROM * len(pairs):  # no family could be confirmed
             return None
@@ -193,7 +239,8 @@ class LicenseModel:
         if 1 - chances[0] < self.licence_from:
             return None
         wording = len(pairs & self.wording[best]) / len(pairs)
-        return (self.families[best], float(chances[best]), wording) if wording >= CONFIRM_FROM else None
+        told_apart = NAMES[self.families[best]].search(" ".join(around)) or len(pairs & self.own_wording[best]) >= OWN_PAIRS
+        return (self.families[best], float(chances[best]), wording) if wording >= CONFIRM_FROM and told_apart else None
 
     def scan(self, text: str | None) -> list[tuple[str, int, float, float]]:
         """(family, paragraph, probability, wording) of every licence paragraph of the whole text."""
@@ -204,9 +251,9 @@ class LicenseModel:
             for first, last in dense_stretches(hits):
                 if sum(hits[first:last]) < min(LEAST_PAIRS, CONFIRM_FROM * len(hits)):
                     continue
-                stretch = words[first:last + 1]
-                for start in range(0, max(1, len(stretch) - WINDOW + HOP), HOP):
-                    if hit := self.classify(stretch[start:start + WINDOW]):
+                for start in range(first, max(first + 1, last + 1 - WINDOW + HOP), HOP):
+                    end = min(start + WINDOW, last + 1)
+                    if hit := self.classify(words[start:end], words[max(0, start - NAME_WITHIN):end + NAME_WITHIN]):
                         best[hit[0]] = max(best.get(hit[0], (0.0, 0.0)), hit[1:])
             found += [(family, at, *scores) for family, scores in sorted(best.items())]
         return found
@@ -214,7 +261,7 @@ class LicenseModel:
 
 @lru_cache(maxsize=1)
 def license_model() -> LicenseModel:
-    """The model, trained once per process in about a second; the same everywhere, as its sampling is seeded."""
+    """The model, trained once per process in a few seconds; the same everywhere, as its sampling is seeded."""
     return LicenseModel()
 
 
