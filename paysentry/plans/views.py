@@ -79,9 +79,13 @@ def kv_reshard_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Customer documents ---------------------------------------------------------
 
+def _document_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What customer documents are made of: customers, their transactions and the products."""
+    return ctx.customers(spark, data_dir), ctx.transactions(spark, data_dir), ctx.products(spark, data_dir)
+
+
 def customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.nest_documents(ctx.customers(spark, data_dir), ctx.transactions(spark, data_dir),
-                                    ctx.products(spark, data_dir))
+    return documents.nest_documents(*_document_tables(spark, data_dir))
 
 
 def document_get(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,19 +93,20 @@ def document_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_nested_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.query_nested(customer_documents(spark, data_dir), F.col("profile.country") == "MX")
+    customers, tx, products = _document_tables(spark, data_dir)
+    return documents.query_nested(customers.where(F.col("country") == "MX"), tx, products)
 
 
 def document_unnest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.unnest_aggregate(customer_documents(spark, data_dir))
+    return documents.unnest_aggregate(*_document_tables(spark, data_dir))
 
 
 def document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.document_sizes(customer_documents(spark, data_dir))
+    return documents.document_sizes(*_document_tables(spark, data_dir))
 
 
 def multi_device_fraud_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.multi_device_fraud(customer_documents(spark, data_dir), 2)
+    return documents.multi_device_fraud(*_document_tables(spark, data_dir), 2)
 
 
 # --- Order documents -------------------------------------------------------------

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from paysentry.operators import documents, graph, kv
-from paysentry.plans import layout
+from paysentry.plans import layout, views
 
 
 def _h(text: str) -> int:
@@ -93,3 +93,16 @@ def test_device_graph_components_match_union_find(spark, data_root):
         if a != b:
             parent[max(a, b)] = min(a, b)
     assert got == {n: find(n) for n in parent}
+
+
+def test_document_figures_never_gather_a_history(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for job in (views.document_nested_query, views.document_unnest_by_category, views.document_sizes,
+                views.multi_device_fraud_documents):
+        plan = job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_list" not in plan and "array_agg" not in plan
+    docs = views.customer_documents(spark, d)
+    whole = docs.select(F.octet_length(F.to_json(F.struct(*docs.columns))).alias("bytes"), F.size("transactions").alias("n"))
+    largest = whole.agg(F.max("bytes").alias("bytes"), F.max("n").alias("n"), F.count("n").alias("docs")).first()
+    sizes = views.document_sizes(spark, d).first()
+    assert (sizes.max_bytes, sizes.max_items, sizes.documents) == (largest.bytes, largest.n, largest.docs)
