@@ -215,7 +215,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     loose = loose.join(sets.select("node", "n_shingles"), "node")
     weight = loose.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     members = _blocks(loose.join(weight, "component"), F.ceil(F.col("weight") / GROUP_BLOCK))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").alias("content"))
+    texts = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        F.col("doc_id").cast("long").alias("node"), F.col("text").alias("content"))
     links = _links(texts.join(members.select("node", "component", "low", "high"), "node"), ["component", "low", "high"],
                    lambda rows: _alike_sets([shingle_set(text, shingle_words) for text in rows], percent))
     components = connected(stored(links, "links"))

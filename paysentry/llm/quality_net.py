@@ -20,8 +20,8 @@ from paysentry.sources.tables import read_table
 CHUNK, STEP = 512, 384
 WIDTH, STRIDE, BYTE_DIM, FILTERS, HIDDEN = 8, 2, 8, 32, 16
 
-#: Bounds of the training sample: texts per label, and evenly spaced chunks from each.
-TEXTS_PER_LABEL, CHUNKS_PER_TEXT = 1500, 6
+#: Bound of the training sample: texts per label, each used whole.
+TEXTS_PER_LABEL = 1500
 
 
 def chunk_text(text: str | None) -> np.ndarray:
@@ -85,16 +85,17 @@ class ByteNet:
                 "filter_bias": d_pooled.sum(0), "dense": active.T @ d_hidden, "dense_bias": d_hidden.sum(0),
                 "out": fired.T @ error, "out_bias": error.sum(keepdims=True)}
 
-    def fit(self, chunks: np.ndarray, labels: np.ndarray, steps: int = 800, rate: float = 3e-3,
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 800, rate: float = 3e-3,
             seed: int = 6) -> None:
-        """Minimise the log loss with Adam, with equal weight for both labels."""
+        """Minimise the log loss with Adam over the chunks of ``texts``, with equal weight for texts and for labels."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         sides = [np.flatnonzero(labels == value) for value in (0, 1)]
         for step in range(1, steps + 1):
             rows = np.concatenate([rng.choice(side, 64) for side in sides])
-            for k, g in self.gradients(chunks[rows], labels[rows]).items():
+            chunks = np.stack([texts[row][rng.integers(len(texts[row]))] for row in rows])
+            for k, g in self.gradients(chunks, labels[rows]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.001 * (g * g - square[k])
                 move = (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
@@ -106,24 +107,13 @@ class ByteNet:
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
-@F.arrow_udf(T.ArrayType(T.BinaryType()))
-def _sample_chunks(texts: pa.Array) -> pa.Array:
-    picked = []
-    for text in texts:
-        chunks = chunk_text(text.as_py())
-        rows = np.unique(np.linspace(0, len(chunks) - 1, CHUNKS_PER_TEXT).astype(int))
-        picked.append([chunks[row].tobytes() for row in rows])
-    return pa.array(picked, pa.list_(pa.binary()))
-
-
 def train_quality_net(docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL,
                       seed: int = 5) -> ByteNet:
     """Fit a network on a bounded, seeded sample of labelled texts.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; nulls are ignored).  At
-    most ``texts_per_label`` texts of each label are used, with up to
-    ``CHUNKS_PER_TEXT`` chunks each, and the labels' true shares are restored
-    afterwards as a prior.  With fewer than two labels every text gets the
+    most ``texts_per_label`` texts of each label are used, each with all its
+    chunks, and the labels' true shares are restored afterwards as a prior.  With fewer than two labels every text gets the
     share of good labels, or one half without any.
     """
     python_ready(docs.sparkSession)
@@ -138,15 +128,13 @@ def train_quality_net(docs: DataFrame, labels: DataFrame, texts_per_label: int =
         part = part.limit(texts_per_label)
         picked = part if picked is None else picked.union(part)
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("quality", _sample_chunks("text").alias("chunks")).collect())
+            .select("quality", F.coalesce("text", F.lit("")).alias("text")).collect())
+    rows.sort()  # the same fit in whatever order rows arrive
     if len({row.quality for row in rows}) < 2:
         for name in ("out", "out_bias"):
             net.weights[name][:] = 0
         return net
-    chunks = np.frombuffer(b"".join(c for row in rows for c in row.chunks), np.uint8).reshape(-1, CHUNK)
-    sampled = np.array([row.quality for row in rows for _ in row.chunks], np.float32)
-    order = np.lexsort((sampled, *chunks[:, ::-64].T))  # the same fit in whatever order rows arrive
-    net.fit(chunks[order], sampled[order])
+    net.fit([chunk_text(row.text) for row in rows], np.array([row.quality for row in rows], np.float32))
     return net
 
 

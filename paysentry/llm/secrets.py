@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 
+import ahocorasick
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +97,7 @@ class NoveltyMeter:
             around = text[max(0, start - SURROUNDINGS):start] + "\n" + text[end:end + SURROUNDINGS]
         else:
             around = text[max(0, since - SURROUNDINGS):since] + "\n"
-        around = ORDINARY + IDENTIFIERS + around.encode()
+        around = ORDINARY + IDENTIFIERS + around.replace(text[start:end], "").encode()  # a secret's copies don't tell it is common
         found = text[start:end].encode()
         return (len(self._compress(around + found)) - len(self._compress(around))) / len(found)
 
@@ -133,6 +135,35 @@ def overlapping(taken: list[tuple[int, int]], start: int, end: int) -> int | Non
     return taken[at][1] if at >= 0 and taken[at][1] > start else None
 
 
+def first_from(pattern: re.Pattern, text: str) -> Callable[[int], re.Match | None]:
+    """A search for the first match at or after a place; asked for ever later places, it reads the text once."""
+    ahead, over = None, False
+
+    def first(at: int) -> re.Match | None:
+        nonlocal ahead, over
+        if not over and (ahead is None or ahead.start() < at):
+            ahead = pattern.search(text, at)
+            over = ahead is None
+        return ahead
+
+    return first
+
+
+def copies(text: str, spans: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Where else in the text the found strings stand whole, outside all spans."""
+    strings = ahocorasick.Automaton()
+    for _, start, end, novelty in spans:
+        strings.add_word(text[start:end], (end - start, novelty))
+    strings.make_automaton()
+    taken, found = joined([(start, end) for _, start, end, _ in spans]), []
+    for last, (length, novelty) in strings.iter_long(text):
+        start, end = last + 1 - length, last + 1
+        if (overlapping(taken, start, end) is None and not text[start - 1:start].isalnum()
+                and not text[end:end + 1].isalnum()):
+            found.append(("novel", start, end, novelty))
+    return found
+
+
 def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of every secret in the whole text, in code points, by start and kind."""
     if not text:
@@ -146,13 +177,13 @@ def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[str, int
     if any(name in lower for name in SENSITIVE_NAMES):
         keys = private_keys(text, novelty)
         spans += [("novel", *key, novelty(text, *key)) for key in keys]
-        taken, last = joined([(start, end) for _, start, end in found] + keys), -1
+        taken, last, candidate = joined([(start, end) for _, start, end in found] + keys), -1, first_from(CANDIDATE, text)
         for word in SENSITIVE.finditer(text):
             at, reach, since = max(word.end(), last), word.end() + REACH, None
             value = VALUE.match(text, at) if at == word.end() else None
             if value and REFERENCE.fullmatch(value[2] or value[3]):
                 at, value = value.end(), None
-            while value or (m := CANDIDATE.search(text, at)) and m.start() <= reach:
+            while value or (m := candidate(at)) and m.start() <= reach:
                 start, end = value.span(2 if value[1] else 3) if value else m.span()
                 quoted, value = bool(value and value[1]), None
                 if since is not None and not LINE_BREAK.fullmatch(text, at, start):
@@ -167,6 +198,8 @@ def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[str, int
                     since = None
                     continue
                 reach, since = at + REACH, start if since is None else since
+        if novel := [span for span in spans if span[0] == "novel"]:
+            spans += copies(text, novel)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
