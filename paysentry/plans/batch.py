@@ -80,8 +80,10 @@ INPUT_TABLES = ["shoppers", "goods", "payments", "app_events", "stream_lines", "
 
 
 def input_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preflight row counts and first-column health of the required inputs."""
-    return quality.check_tables({t: ctx.table(spark, data_dir, t) for t in INPUT_TABLES})
+    """Preflight row counts and first-column health of the required inputs; stops the run if one is missing or empty."""
+    tables = {t: ctx.table(spark, data_dir, t) for t in INPUT_TABLES}
+    quality.require_inputs(tables)
+    return quality.check_tables(tables)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,20 +24,22 @@ def _folder(spark: SparkSession, data_dir: str) -> str:
     return f"{storage_root(spark)}/silver-state/{spark.sparkContext.applicationId}-{tag}"
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the input files' names, sizes and times, which changes when rows arrive."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(data_dir)
-    listing = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
-    files = []
-    while listing.hasNext():
-        file = listing.next()
-        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:10]
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of each input table's time, size and number of files, which changes when rows arrive.
+
+    The file system adds up a table's files itself, so thousands of them take a few calls.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for table in fs.listStatus(root):
+        held = fs.getContentSummary(table.getPath())
+        tables.append(f"{table.getPath()} {table.getModificationTime()} {held.getLength()} {held.getFileCount()}")
+    return hashlib.sha1("\n".join(sorted(tables)).encode()).hexdigest()[:10]
 
 
 def _materialise(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    state = _input_state(spark, data_dir)
+    state = input_state(spark, data_dir)
     key = (spark.sparkContext.applicationId, data_dir, state, name)
     path = _BUILT.get(key)
     if path is None or not path_exists(spark, path + "/_SUCCESS"):

@@ -18,7 +18,7 @@ FOOTPRINT_FILES = 4
 LAYOUT_FILES = 8
 THRESHOLD = 1900
 
-_LAYOUTS: dict[tuple[str, str], str] = {}
+_LAYOUTS: dict[tuple[str, str, str], str] = {}
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def parquet_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _layouts(spark: SparkSession, data_dir: str) -> str:
     """Silver written as 8 files twice: spread by a hash of the id, and clustered by amount range."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, ctx.input_state(spark, data_dir))
     if key not in _LAYOUTS:
         out = new_run_dir(spark, "layouts")
         silver = _silver(spark, data_dir)

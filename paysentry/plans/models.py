@@ -18,11 +18,11 @@ SWEEP_C = ["0.01", "0.1", "1", "10"]
 MODEL_NAME = "chargeback_model"
 PERMUTATION_REPEATS = 3
 
-_WORKSPACES: dict[tuple[str, str], dict] = {}
+_WORKSPACES: dict[tuple[str, str, str], dict] = {}
 
 
 def _workspace(spark: SparkSession, data_dir: str) -> dict:
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, ctx.input_state(spark, data_dir))
     if key not in _WORKSPACES:
         root = new_run_dir(spark, "ml")
         _WORKSPACES[key] = {"runs": f"{root}/runs", "models": f"{root}/models", "registry": f"{root}/registry",

@@ -108,8 +108,14 @@ def classify_events(lines: DataFrame, customers: DataFrame, products: DataFrame,
 # --- Event-time operators (static or streaming input) ---------------------------
 
 def with_event_time(valid: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Deduplicate by event id, then track the watermark on every remaining valid row."""
-    return valid.dropDuplicates(["event_id"]).withWatermark("event_ts", delay)
+    """Keep the first row of each event id, with a watermark that follows all valid rows, repeats included.
+
+    The watermark is declared before repeats are dropped, so they move it, and again after, for the windows; runs take
+    the later of the two (see :func:`run_available`).  In between the time is a plain value: otherwise rows behind the
+    watermark would be dropped whose windows are still open.
+    """
+    seen = valid.withWatermark("event_ts", delay).withColumn("event_ts", F.timestamp_micros(F.unix_micros("event_ts")))
+    return seen.dropDuplicates(["event_id"]).withWatermark("event_ts", delay)
 
 
 def purchases(df: DataFrame) -> DataFrame:
@@ -270,7 +276,8 @@ def run_available(stream: DataFrame, checkpoint: str, sink: str | Callable[[Data
     """
     spark = stream.sparkSession
     parts = None if state_partitions is None else str(state_partitions)
-    with (current_batch_watermark(spark), _conf(spark, "spark.sql.shuffle.partitions", parts),
+    with (current_batch_watermark(spark), _conf(spark, "spark.sql.streaming.multipleWatermarkPolicy", "max"),
+          _conf(spark, "spark.sql.shuffle.partitions", parts),
           _conf(spark, "spark.sql.streaming.numRecentProgressUpdates", PROGRESS_KEPT)):
         return _run(stream, checkpoint, sink, mode, fmt)
 
