@@ -211,8 +211,8 @@ def rank_runs(runs: DataFrame) -> DataFrame:
 REGISTRY_SCHEMA = "model_name string, version int, run_id string, alias string, registered_at timestamp"
 
 
-def promote(spark: SparkSession, registry: str, model_name: str, run_id: str, alias: str = "champion") -> None:
-    """Append a new version for ``run_id``; the alias then resolves to that newest version."""
+def promote(spark: SparkSession, registry: str, model_name: str, run_id: str, alias: str | None = "champion") -> None:
+    """Append a new version for ``run_id``; the alias, if one is given, then resolves to that newest version."""
     try:
         current = spark.read.parquet(registry).where(F.col("model_name") == model_name)
         latest = current.agg(F.max("version")).first()[0] or 0

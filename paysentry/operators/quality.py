@@ -120,27 +120,42 @@ def version_key(raw_cols: Sequence[str] = RAW_FIELDS) -> Column:
     return F.sha2(F.concat_ws("␟", *marked), 256)
 
 
-def classify_payments(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct raw payment rows, typed, checked against the dimensions, with a reason and key.
-
-    Rows equal in the ten raw fields count once.  Output keeps the raw text,
-    the typed twins, ``quality_reason``, ``record_key`` and ``batch_sort``.
-    """
-    rows = drop_exact_duplicates(unify_batches(raw))
-    typed = add_transaction_types(rows)
+def judge_payments(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw payment rows with their typed twins and ``quality_reason``, the first rule they fail (null: valid)."""
     checked = check_references(
-        typed.withColumnRenamed("t_customer_id", "customer_key")
-             .withColumnRenamed("t_product_id", "product_key"),
+        add_transaction_types(rows).withColumnRenamed("t_customer_id", "customer_key")
+                                   .withColumnRenamed("t_product_id", "product_key"),
         {
             "known_customer": (customers.select(F.col("customer_id").alias("customer_key")), "customer_key"),
             "known_product": (products.select(F.col("product_id").alias("product_key")), "product_key"),
         },
     ).withColumnRenamed("customer_key", "t_customer_id").withColumnRenamed("product_key", "t_product_id")
+    return checked.withColumn("quality_reason", payment_reason())
+
+
+#: An amount with a comma before every group of three whole digits.
+GROUPED_AMOUNT = r"^\s*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\s*$"
+
+
+def repair_spelling(rejected: DataFrame) -> DataFrame:
+    """Rejected payments with payment channels trimmed and in lower case, and amounts without thousands separators."""
+    return (rejected.withColumn("payment_channel", F.lower(F.trim("payment_channel")))
+                    .withColumn("amount", F.when(F.col("amount").rlike(GROUPED_AMOUNT), F.regexp_replace("amount", ",", ""))
+                                .otherwise(F.col("amount"))))
+
+
+def classify_payments(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct raw payment rows, typed, checked against the dimensions, with a reason and key.
+
+    Rows equal in the ten raw fields count once.  Output keeps the raw text,
+    the typed twins, ``quality_reason``, ``record_key`` and ``batch_sort``.
+    """
+    checked = judge_payments(drop_exact_duplicates(unify_batches(raw)), customers, products)
     return checked.select(
         *RAW_FIELDS, "ingested_at",
         "t_transaction_id", "t_customer_id", "t_product_id", "t_event_ts", "t_amount",
         "t_is_fraud", "t_updated_at",
-        payment_reason().alias("quality_reason"),
+        "quality_reason",
         record_key().alias("record_key"),
         version_key().alias("version_key"),
         batch_sort_key().alias("batch_sort"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysentry.functions import casts
 from paysentry.functions.scalars import attach_row
 
 
@@ -66,3 +67,41 @@ def evolve_union(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     merged = history.unionByName(batch, allowMissingColumns=True)
     return merged.dropDuplicates([key])
+
+
+#: The types that a text column may be declared with, strictest first, and how its values must be written.
+TEXT_TYPES = {"integer": r"^[+-]?[0-9]+\z", "decimal": r"^[+-]?[0-9]+(\.[0-9]+)?\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+              "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"}
+
+
+def _matches(column: Column, kind: str) -> Column:
+    written = column.rlike(TEXT_TYPES[kind])
+    if kind == "integer":
+        return written & column.try_cast("bigint").isNotNull()
+    if kind == "decimal":
+        return written
+    return written & F.try_to_timestamp(column, F.lit(casts.DATE_FORMAT if kind == "date" else casts.TS_FORMAT)).isNotNull()
+
+
+def decimal_or_null(name: str) -> Column:
+    """A text column as DECIMAL(38,10), null where it is not written as a decimal."""
+    return F.when(_matches(F.col(f"`{name}`"), "decimal"), F.col(f"`{name}`").try_cast("decimal(38,10)"))
+
+
+def infer_text_types(raw: DataFrame, percent: int = 95) -> DataFrame:
+    """Which type each text column could be declared with, from all its values in one aggregate.
+
+    inferred_type fits every filled value, suggested_type at least ``percent`` of them (both are string where nothing
+    does); blockers counts the filled values that do not fit the suggested type.
+    """
+    quoted = lambda name: F.col(f"`{name}`")
+    counts = raw.agg(*[F.struct(F.count(quoted(name)).alias("filled"), *[
+        F.count_if(_matches(quoted(name), kind)).alias(kind) for kind in TEXT_TYPES]).alias(f"c{i}")
+        for i, name in enumerate(raw.columns)])
+    per_column = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), f"c{i}.*") for i, name in enumerate(raw.columns)])))
+    first = lambda share: F.coalesce(*[F.when((F.col("filled") > 0) & (100 * F.col(kind) >= share * F.col("filled")), kind)
+                                       for kind in TEXT_TYPES], F.lit("string"))
+    fitting = F.coalesce(*[F.when(F.col("suggested_type") == kind, F.col(kind)) for kind in TEXT_TYPES], F.col("filled"))
+    return (per_column.withColumn("inferred_type", first(100)).withColumn("suggested_type", first(percent))
+            .select("column_name", "filled", "inferred_type", "suggested_type", (F.col("filled") - fitting).alias("blockers")))

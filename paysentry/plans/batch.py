@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from paysentry.functions import casts
 from paysentry.functions.scalars import attach_row
-from paysentry.operators import analytics, quality
+from paysentry.operators import analytics, merge, quality
 from paysentry.operators.silver import QUARANTINE_COLUMNS, SILVER_COLUMNS, recency
 from paysentry.plans import context as ctx
 from paysentry.session import new_run_dir, path_exists
+from paysentry.sources.landing import write_table
 
 CATEGORIES = ["electronics", "home", "books", "sports", "fashion"]
 CHANNELS = ["card", "wallet", "transfer"]
@@ -280,3 +281,34 @@ def batch_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     if failed:
         raise ValidationFailed(f"batch {batch}: failed checks {failed}")
     return checks
+
+
+def repaired_payments(silver: DataFrame, quarantine: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Quarantined payments that are valid once their spelling is repaired and that Silver lacks or holds an older version of.
+
+    One row per transaction in Silver's columns, with ``action`` (inserted or replaced) and ``old_reason``.
+    """
+    repaired = quality.repair_spelling(quarantine).withColumnRenamed("quality_reason", "old_reason")
+    valid = quality.judge_payments(repaired, customers, products).where("quality_reason is null")
+    row = F.struct(F.col("t_customer_id").alias("customer_id"), F.col("t_product_id").alias("product_id"),
+                   F.col("t_event_ts").alias("event_ts"), "payment_channel", "device_id",
+                   F.col("t_is_fraud").alias("is_fraud"), "old_reason")
+    newest = valid.groupBy(F.col("t_transaction_id").alias("transaction_id")).agg(F.max(F.struct(
+        F.col("t_updated_at").alias("updated_at"), "source_batch_id", F.col("t_amount").alias("amount"), row.alias("row"))
+    ).alias("v")).select("transaction_id", "v.updated_at", "v.source_batch_id", "v.amount", "v.row.*")
+    held = silver.select("transaction_id", F.col("updated_at").alias("held_at"), F.lit(True).alias("held"))
+    return (newest.join(held, "transaction_id", "left").where("held is null or held_at < updated_at")
+            .withColumn("action", F.when(F.col("held"), "replaced").otherwise("inserted"))
+            .withColumn("processed_at", F.current_timestamp()))
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring repaired payments into a new Silver snapshot; the quarantine keeps its rows."""
+    out = new_run_dir(spark, "quarantine_repair")
+    silver = ctx.transactions(spark, data_dir).select(*SILVER_COLUMNS)
+    entering = write_table(repaired_payments(silver, ctx.quarantine(spark, data_dir), ctx.customers(spark, data_dir),
+                                             ctx.products(spark, data_dir)), f"{out}/repaired")
+    write_table(merge.upsert_newer(silver, entering.select(*SILVER_COLUMNS), "transaction_id", "updated_at"),
+                f"{out}/silver")
+    return entering.select("transaction_id", "action", "old_reason", "amount", "payment_channel", "source_batch_id",
+                           "updated_at")

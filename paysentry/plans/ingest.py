@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from paysentry.functions import casts
+from paysentry.operators import documents
 from paysentry.operators import schema as schema_ops
 from paysentry.operators.quality import RAW_FIELDS
 from paysentry.plans import context as ctx
@@ -58,3 +61,48 @@ def merge_event_delivery(history_path: str, delivery: DataFrame, target: str) ->
     history = spark.read.parquet(history_path)
     merged = schema_ops.evolve_union(history, typed_events(delivery), "event_id")
     return landing.write_table(typed_events(merged), target)
+
+
+#: How a suggested type is declared when the files are read again.  Decimals are cast from text, since the reader would
+#: take thousands separators.
+DECLARED = {"integer": T.LongType(), "decimal": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+            "string": T.StringType()}
+
+
+def infer_csv_types(spark: SparkSession, folders: dict[str, str], tables: str) -> DataFrame:
+    """Find types for the columns of landed CSV files, read them again with these declared, and write typed tables.
+
+    ``folders`` has each source's landing folder; its table goes to ``<tables>/<source>``.  Values that do not fit become
+    null there; the result tells how many.
+    """
+    found = []
+    for source, folder in folders.items():
+        types = schema_ops.infer_text_types(landing.read_csv_raw(spark, folder)).collect()
+        declared = T.StructType([T.StructField(row.column_name, DECLARED[row.suggested_type]) for row in types])
+        typed = landing.read_csv_typed(spark, folder, declared).withColumns({
+            row.column_name: schema_ops.decimal_or_null(row.column_name) for row in types if row.suggested_type == "decimal"})
+        landing.write_table(typed, f"{tables}/{source}")
+        found += [(source, *row) for row in types]
+    return spark.createDataFrame(found, "source string, column_name string, filled bigint, inferred_type string, "
+                                        "suggested_type string, blockers bigint")
+
+
+def load_order_items(spark: SparkSession, folder: str, products: DataFrame, tables: str) -> DataFrame:
+    """Load order document files into ``<tables>/orders`` and ``<tables>/items``; returns the items.
+
+    Each line of the files is a line number, a tab and the document.  Items keep their position in the newest version of
+    their order, and get the catalogue's price beside the price paid.
+    """
+    raw = landing.read_text(spark, folder)
+    parts = F.split("value", "\t", 2)
+    lines = raw.select(parts[0].cast("bigint").alias("line_id"), F.get(parts, F.lit(1)).alias("raw_json"))
+    usable = documents.triage_orders(lines).where("status = 'usable'").select(
+        "line_id", "order_id", F.col("order_status").alias("status"), "customer_id", "created_at", "updated_at", "total", "item_list")
+    orders = landing.write_table(documents.latest_orders(usable), f"{tables}/orders")
+    items = orders.select("order_id", "status", F.posexplode("item_list").alias("at", "item")).select(
+        "order_id", (F.col("at") + 1).alias("position"), "status", "item.product_id", "item.category", "item.quantity",
+        casts.to_decimal(F.col("item.unit_price"), 12, 2).alias("unit_price"),
+        F.round(documents.line_amount(F.col("item")), 2).cast("decimal(18,2)").alias("line_total"))
+    prices = products.select("product_id", F.col("price").alias("catalogue_price"))
+    return landing.write_table(items.join(prices, "product_id", "left").select(*items.columns, "catalogue_price"),
+                               f"{tables}/items")

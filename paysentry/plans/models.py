@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,9 @@ from paysentry.ml import features as feat
 from paysentry.ml import metrics, models
 from paysentry.operators.analytics import distributed_rank
 from paysentry.plans import context as ctx
+from paysentry.plans import streams
 from paysentry.session import new_run_dir
+from paysentry.streaming.jobs import score_stream
 
 SWEEP_C = ["0.01", "0.1", "1", "10"]
 MODEL_NAME = "chargeback_model"
@@ -59,13 +62,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.class_weights(f, "chargeback")
 
 
-def _fitted(spark: SparkSession, data_dir: str, model_type: str) -> models.FittedModel:
+def _fitted(spark: SparkSession, data_dir: str, model_type: str, feature_set: str = "full") -> models.FittedModel:
     ws = _workspace(spark, data_dir)
-    key = f"model:{model_type}"
+    key = f"model:{model_type}-{feature_set}"
     if key not in ws["done"]:
         f = ml_feature_table(spark, data_dir)
-        m = models.fit(f.where(F.col("split") == "train"), models.RunConfig(model_type, "full"))
-        path = f"{ws['models']}/standalone-{model_type}"
+        m = models.fit(f.where(F.col("split") == "train"), models.RunConfig(model_type, feature_set))
+        path = f"{ws['models']}/standalone-{model_type}-{feature_set}"
         m.save(path)
         ws["done"][key] = path
     return models.FittedModel.load(spark, ws["done"][key])
@@ -309,3 +312,45 @@ def what_if_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     base = per.where(F.col("scenario") == "baseline").select(F.col("alert_rate").alias("_b"))
     return metrics.attach_row(per, base).select("scenario", "rows", "alert_rate", "mean_score",
                                                 (F.col("alert_rate") - F.col("_b")).alias("delta_alert_rate"))
+
+
+def stream_chargeback_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score purchases with a saved model as they stream in; a restart neither loses nor repeats scores."""
+    model = _fitted(spark, data_dir, "logistic_regression", "customer")
+    log, out = streams.event_log(spark, data_dir), new_run_dir(spark, "stream_scores")
+    for _ in range(2):  # the second run restarts from the checkpoint
+        score_stream(streams.event_stream(spark, log), ctx.customers(spark, data_dir), model, f"{out}/scores",
+                     f"{out}/checkpoint", streams.state_partitions(spark, log))
+    return spark.read.parquet(f"{out}/scores")
+
+
+def retrain_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the champion's configuration on newer purchases too, and give the alias to the better of the two.
+
+    Both are compared on labelled purchases that neither has seen.  The registry is a copy, so jobs that use the
+    champion keep theirs.
+    """
+    champ, run, champion = _champion_model(spark, data_dir)
+    labelled = ml_feature_table(spark, data_dir).where("chargeback is not null")
+    config = models.RunConfig(run["model_type"], run["feature_set"], run["class_weight"], run["threshold"], run["params"])
+    recent = labelled.where("split in ('train', 'test')")
+    out, run_id = new_run_dir(spark, "challenger"), uuid.uuid4().hex
+    models.fit(recent, config).save(f"{out}/models/{run_id}")
+    challenger = models.FittedModel.load(spark, f"{out}/models/{run_id}")
+    unseen = labelled.where("split = 'new'")
+    results = {role: metrics.ranking_metrics(model.score(unseen, ["transaction_id", "chargeback"])
+                                             .withColumnRenamed("chargeback", "label")).first()
+               for role, model in (("champion", champion), ("challenger", challenger))}
+    before, after = (results[role]["average_precision"] for role in ("champion", "challenger"))
+    better = before is not None and after is not None and after > before
+    spark.read.parquet(_champion(spark, data_dir)).write.parquet(f"{out}/registry")
+    models.promote(spark, f"{out}/registry", MODEL_NAME, run_id, "champion" if better else None)
+    registry = models.registry_view(spark, f"{out}/registry").where(F.col("model_name") == MODEL_NAME)
+    version, holder = registry.agg(F.max("version"), F.max(F.when(F.col("alias") == "champion", F.col("version")))).first()
+    scored = unseen.count()
+    rows = [(role, number, trained.count(), scored, results[role]["average_precision"], results[role]["roc_auc"],
+             number == holder)
+            for role, number, trained in (("champion", champ["version"], labelled.where("split = 'train'")),
+                                          ("challenger", version, recent))]
+    return spark.createDataFrame(rows, "role string, model_version int, trained_rows bigint, scored_rows bigint, "
+                                       "average_precision double, roc_auc double, holds_alias boolean")

@@ -27,6 +27,9 @@ CSV_TEXT_OPTIONS = {
     "multiLine": "true",
 }
 
+#: For reading: an empty field is NULL, and a quoted empty one stays text, which needs a NULL mark that no file holds.
+CSV_READ_OPTIONS = {**CSV_TEXT_OPTIONS, "nullValue": "\u0000"}
+
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -46,7 +49,7 @@ def write_landing(df: DataFrame, path: str, fmt: str, files: int | None = None,
 
 def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Header CSV with every column as text; no inference, nothing trimmed."""
-    r = spark.read.options(**CSV_TEXT_OPTIONS)
+    r = spark.read.options(**CSV_READ_OPTIONS)
     if columns is not None:
         r = r.schema(text_schema(columns))
     return r.csv(path)
@@ -54,7 +57,7 @@ def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Header CSV with declared types, or inferred ones (one bad value keeps a column text)."""
-    r = spark.read.options(**CSV_TEXT_OPTIONS)
+    r = spark.read.options(**CSV_READ_OPTIONS)
     r = r.schema(schema) if schema is not None else r.option("inferSchema", "true")
     return r.csv(path)
 
@@ -98,7 +101,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, table_path: str, che
     checkpointed file sink; a rerun over the same folder adds nothing and a
     file dropped later is loaded on the next run.  Returns the rows added.
     """
-    stream = (spark.readStream.schema(text_schema(columns)).options(**CSV_TEXT_OPTIONS)
+    stream = (spark.readStream.schema(text_schema(columns)).options(**CSV_READ_OPTIONS)
                    .option("pathGlobFilter", file_pattern).option("recursiveFileLookup", "true")
                    .option("maxFileAge", ANY_AGE).csv(landing_dir))
     before = spark.read.parquet(table_path).count() if path_exists(spark, f"{table_path}/_spark_metadata") else 0
