@@ -11,6 +11,7 @@ document; what is first in its part is then compared between the parts.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ CELLS = 1 << 20
 TOGETHER, PART = 100_000, 20_000
 #: Packed strings per shuffle partition, some 75 MB.
 PER_PARTITION = 500_000
+#: The buckets are filled and emptied in so many rounds, since the packed strings take several times the texts' room.
+ROUNDS = 3
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,6 +75,12 @@ class PackedWindows:
         self.start = self._from - firsts[self.text]
         self.minimiser = least[heads].view(np.int64)
 
+    def keep(self, chosen: np.ndarray) -> None:
+        """Forget the super-k-mers that are not ``chosen``."""
+        if len(chosen):
+            self.text, self.start, self.minimiser = self.text[chosen], self.start[chosen], self.minimiser[chosen]
+            self._from, self._last = self._from[chosen], self._last[chosen]
+
     def strings(self) -> list[bytes]:
         """The words of each super-k-mer, joined by one space."""
         if not len(self.text):
@@ -164,22 +173,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     crowded = np.array(sorted(parts), np.int64)
     dealt = np.array([parts[cell] for cell in crowded.tolist()], np.int64)
 
-    def pack(batches):
-        for batch in batches:
-            packed = PackedWindows(batch["text"].to_pylist())
-            doc_ids = batch["doc_id"].to_numpy()[packed.text]
-            part = np.full(len(doc_ids), -1, np.int32)
-            if len(crowded):
-                cells = _cells(packed.minimiser)
-                at = np.minimum(np.searchsorted(crowded, cells), len(crowded) - 1)
-                split = crowded[at] == cells
-                mixed = (doc_ids[split].astype(np.uint64) * _MIX) >> np.uint64(33)
-                part[split] = mixed.astype(np.int64) % dealt[at[split]]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(packed.minimiser), pa.array(part), pa.array(doc_ids),
-                pa.array(batch["text_key"].to_numpy()[packed.text]), pa.array(packed.start.astype(np.int32)),
-                pa.array(packed.strings(), pa.binary())],
-                names=["minimiser", "part", "doc_id", "text_key", "start", "words"])
+    def packer(turn):
+        def pack(batches):
+            for batch in batches:
+                packed = PackedWindows(batch["text"].to_pylist())
+                packed.keep(packed.minimiser % ROUNDS == turn)
+                doc_ids = batch["doc_id"].to_numpy()[packed.text]
+                part = np.full(len(doc_ids), -1, np.int32)
+                if len(crowded):
+                    cells = _cells(packed.minimiser)
+                    at = np.minimum(np.searchsorted(crowded, cells), len(crowded) - 1)
+                    split = crowded[at] == cells
+                    mixed = (doc_ids[split].astype(np.uint64) * _MIX) >> np.uint64(33)
+                    part[split] = mixed.astype(np.int64) % dealt[at[split]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(packed.minimiser), pa.array(part), pa.array(doc_ids),
+                    pa.array(batch["text_key"].to_numpy()[packed.text]), pa.array(packed.start.astype(np.int32)),
+                    pa.array(packed.strings(), pa.binary())],
+                    names=["minimiser", "part", "doc_id", "text_key", "start", "words"])
+        return pack
 
     def find(batches):
         held, rows = [], 0
@@ -198,11 +210,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if rows:
             yield _found_earlier(pa.Table.from_batches(held))
 
-    packed = texts.mapInArrow(
-        pack, "minimiser long, part int, doc_id long, text_key long, start int, words binary")
-    packed = packed.repartition(_partitions(spark, total), "minimiser", "part").sortWithinPartitions("minimiser", "part")
-    found = stored(packed.mapInArrow(
-        find, "doc_id long, text_key long, start long, stop long, window binary"), "repeated-windows")
+    def one_round(turn):
+        packed = texts.mapInArrow(
+            packer(turn), "minimiser long, part int, doc_id long, text_key long, start int, words binary")
+        packed = packed.repartition(_partitions(spark, total // ROUNDS), "minimiser", "part")
+        return stored(packed.sortWithinPartitions("minimiser", "part").mapInArrow(
+            find, "doc_id long, text_key long, start long, stop long, window binary"), "repeated-windows")
+
+    found = reduce(DataFrame.union, map(one_round, range(ROUNDS)))
     spans = found.where("window is null").drop("window")
     if parts:
         least = F.min("doc_id").over(Window.partitionBy("window"))
