@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,7 +26,10 @@ from paysentry.sources.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
 
-SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+#: Texts aligned at the same time; few, so that their offsets stay in a processor's cache.
+TOGETHER = 100
+
+SCHEMA = "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
 
 class PieceVocabulary:
@@ -74,20 +78,25 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, last: np.ndarray) -> np.
         low, high = low[open_], high[open_]
         if not len(low):
             return np.sort(np.concatenate(found))
-        middle, cut = (low + high - 1) // 2, np.full(len(low), -1)
-        waiting, away = np.arange(len(low)), 0
-        while len(waiting):  # bisect for the end in the middle, then for those ever further from it
-            for at in {0: [middle[waiting]]}.get(away, [middle[waiting] + away, middle[waiting] - away]):
-                inside = (at >= low[waiting]) & (at < high[waiting]) & (cut[waiting] < 0)
-                ends = a_ends[at[inside]]
-                shared = b_ends[np.searchsorted(b_ends, ends)] == ends
-                cut[waiting[inside][shared]] = at[inside][shared]
+        middle = (low + high - 1) // 2
+        cut = np.where(_in(b_ends, a_ends[middle]), middle, -1)
+        waiting, away = np.flatnonzero(cut < 0), 1
+        while len(waiting):  # no shared end in the middle: try those ever further from it
+            for at in (middle[waiting] + away, middle[waiting] - away):
+                inside = (at >= low[waiting]) & (at < high[waiting])
+                inside[inside] = _in(b_ends, a_ends[at[inside]])
+                cut[waiting[inside]] = at[inside]
             away += 1
-            left = (cut[waiting] < 0) & ((middle[waiting] + away < high[waiting]) | (middle[waiting] - away >= low[waiting]))
-            waiting = waiting[left]
+            waiting = waiting[(cut[waiting] < 0) & (middle[waiting] + away <= high[waiting])]
         halved = cut >= 0
-        found.append(cut[halved])
-        low, high = np.append(low[halved], cut[halved] + 1), np.append(cut[halved], high[halved])
+        low, high, cut = low[halved], high[halved], cut[halved]
+        found.append(cut)
+        low, high = np.stack([low, cut + 1], axis=1).ravel(), np.stack([cut, high], axis=1).ravel()
+
+
+def _in(b_ends: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``ends`` bisection finds in ``b_ends``; none may lie beyond its last."""
+    return b_ends[np.searchsorted(b_ends, ends)] == ends
 
 
 def align_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
@@ -95,8 +104,8 @@ def align_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
     ``tokenizers`` is the folder of the vocabularies, by default the one that the environment variable TOKENIZER_DIR names.
     a_ids are byte-level BPE ids of a space and the text, b_ids sentencepiece ids of the text; a_sizes and b_sizes have
-    the number of ids in each group.  Names of special tokens in a text are plain text.  Null and empty texts, and those
-    that a tokenizer does not spell byte for byte (it may normalise characters), have empty arrays.  Repeated rows are
+    the number of ids in each group.  All four hold little-endian 32-bit numbers.  Names of special tokens in a text are plain text.  Null and empty texts, and those
+    that a tokenizer does not spell byte for byte (it may normalise characters), have none.  Repeated rows are
     aligned alike, an empty table gives no rows, and other columns are ignored.
     """
     python_ready(docs.sparkSession)
@@ -106,43 +115,45 @@ def align_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
         a, b = load_vocabularies(*paths)
         a_lengths, b_lengths = (np.array([len(token) for token in side.bytes]) for side in (a, b))
         for batch in batches:
-            a_ids, b_ids, a_counts, b_counts = [], [], [], []
-            for text in batch["text"].to_pylist():
-                one, other = (a.encode(" " + text), b.encode(text)) if text else ([], [])
-                spelled = (" " + text).encode() if text else b""
-                if (b"".join(map(b.bytes.__getitem__, other)) != spelled
-                        or b"".join(map(a.bytes.__getitem__, one)) != spelled):
-                    one = other = []
-                a_ids += one
-                b_ids += other
-                a_counts.append(len(one))
-                b_counts.append(len(other))
-            a_ids, b_ids = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
-            a_starts, b_starts = (np.append(0, np.cumsum(counts)) for counts in (a_counts, b_counts))
-            a_ends, b_ends = np.cumsum(a_lengths[a_ids]), np.cumsum(b_lengths[b_ids])
-            cuts = shared_cuts(a_ends, b_ends, np.unique(a_starts[1:][np.array(a_counts) > 0]) - 1)
-            b_cuts = np.searchsorted(b_ends, a_ends[cuts])
-            groups = np.searchsorted(cuts, a_starts)
-            lists = [(a_ids, a_starts), (b_ids, b_starts), (np.diff(cuts, prepend=-1), groups),
-                     (np.diff(b_cuts, prepend=-1), groups)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *[pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values.astype(np.int32)))
-                                    for values, starts in lists]],
-                names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+            for at in range(0, len(batch), TOGETHER):
+                yield aligned(batch.slice(at, TOGETHER), a, b, a_lengths, b_lengths)
+
+    def aligned(batch, a, b, a_lengths, b_lengths):
+        encoded = []
+        for text in batch["text"].to_pylist():
+            one, other = (a.encode(" " + text), b.encode(text)) if text else ([], [])
+            if any(b"".join(map(side.bytes.__getitem__, ids)) != (" " + text).encode()
+                   for side, ids in ((a, one), (b, other)) if text):
+                one, other = [], []
+            encoded.append((np.array(one, "<i4"), np.array(other, "<i4")))
+        a_ids, b_ids = map(np.concatenate, zip(*encoded))
+        counts = np.array([[len(one), len(other)] for one, other in encoded])
+        a_ends, b_ends = np.cumsum(a_lengths[a_ids]), np.cumsum(b_lengths[b_ids])
+        stops = np.cumsum(counts[:, 0])
+        cuts = shared_cuts(a_ends, b_ends, stops[counts[:, 0] > 0] - 1)
+        sizes = [np.diff(ends, prepend=-1).astype("<i4") for ends in (cuts, np.searchsorted(b_ends, a_ends[cuts]))]
+        groups = np.searchsorted(cuts, stops)[:-1]
+        columns = [*zip(*encoded), *(np.split(side, groups) for side in sizes)]
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], *[pa.array([row.tobytes() for row in column], pa.binary()) for column in columns]],
+            names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, SCHEMA)
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return column.flatten().to_numpy().astype(np.int64), np.append(0, np.cumsum(column.value_lengths().to_numpy()))
+def _flat(column: pa.BinaryArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4")
+
+
+def _counts(column: pa.BinaryArray) -> np.ndarray:
+    return pc.binary_length(column).to_numpy().astype(np.int64) // 4
 
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The pair of ids (a, then b in the lower 32 bits) that ends each group, and where each document's groups begin."""
-    sizes, starts = _flat(batch["a_sizes"])
-    a_last = _flat(batch["a_ids"])[0][np.cumsum(sizes) - 1]
-    b_last = _flat(batch["b_ids"])[0][np.cumsum(_flat(batch["b_sizes"])[0]) - 1]
-    return (a_last << 32) | b_last, starts
+    a_last = _flat(batch["a_ids"])[np.cumsum(_flat(batch["a_sizes"])) - 1].astype(np.int64)
+    b_last = _flat(batch["b_ids"])[np.cumsum(_flat(batch["b_sizes"])) - 1]
+    return (a_last << 32) | b_last, np.append(0, np.cumsum(_counts(batch["a_sizes"])))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -162,8 +173,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def _listed_groups(batch: pa.RecordBatch, starts: np.ndarray, table: list[str]) -> list[str]:
     """Each document's groups as ``a1,a2|b1;a3|b2``; ``starts`` is where its groups begin."""
-    (a_ids, _), (b_ids, _), (a_sizes, _), (b_sizes, _) = (
-        _flat(batch[name]) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    a_ids, b_ids, a_sizes, b_sizes = (_flat(batch[name]) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     pieces = np.empty(len(a_ids) + len(b_ids), np.int64)
     for ids, ends, sizes, shift, first in ((a_ids, a_ends, a_sizes, b_ends - b_sizes, 0),
@@ -172,8 +182,7 @@ def _listed_groups(batch: pa.RecordBatch, starts: np.ndarray, table: list[str])
         closes[ends - 1] = 1
         pieces[np.arange(len(ids)) + np.repeat(shift, sizes)] = first + 2 * ids + closes
     bounds = np.append(0, a_ends + b_ends)[starts].tolist()
-    pieces = list(map(table.__getitem__, pieces.tolist()))
-    return ["".join(pieces[one:other])[:-1] for one, other in zip(bounds, bounds[1:])]
+    return ["".join(map(table.__getitem__, pieces[one:other].tolist()))[:-1] for one, other in zip(bounds, bounds[1:])]
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -191,15 +200,15 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches):
         written = [f"{i}{mark}" for close in "|;" for i in range(1 << 17) for mark in ("," + close)]
-        for batch in batches:
+        for batch in (rows.slice(at, TOGETHER) for rows in batches for at in range(0, len(rows), TOGETHER)):
             found, starts = _links(batch)
             at = np.searchsorted(links, found)
             sums = [np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[starts]) for values in (best, held)]
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else ""
                        for text in _listed_groups(batch, starts, written)]
-            sizes = [batch[name].value_lengths().cast(pa.int64()) for name in ("a_ids", "b_ids", "a_sizes", "a_sizes")]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, *map(pa.array, sums), pa.array(digests, pa.string())],
-                                             names=names)
+            sizes = [_counts(batch[name]) for name in ("a_ids", "b_ids", "a_sizes", "a_sizes")]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, [*sizes, *sums]),
+                                              pa.array(digests, pa.string())], names=names)
 
     return aligned.mapInArrow(score, ", ".join(f"{name} long" for name in names[:-1]) + ", groups_sha256 string")
 

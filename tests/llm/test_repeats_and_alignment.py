@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -123,6 +124,7 @@ def test_aligned_groups_are_the_smallest_that_spell_the_same(spark, docs, rows):
     links = Counter()
     for row, (doc, text) in zip(aligned.collect(), [tuple(r) for r in texts.collect()]):
         assert row.doc_id == doc
+        row = SimpleNamespace(**{name: np.frombuffer(row[name], "<i4").tolist() for name in row.asDict() if name != "doc_id"})
         if not text or "▁" in text:
             assert not row.a_ids and not row.b_ids and not row.a_sizes
             continue
