@@ -1,7 +1,7 @@
 """Merkle fingerprints of documents: equal roots mean equal texts, differing branches locate the edits.
 
 The leaves are short pieces of a paragraph (a line), the next level is the
-paragraph, runs of paragraphs form sections, and the root covers them all.
+paragraph, runs of paragraphs form sections, and the root covers all sections.
 Pieces restart at sentence ends and sections end where a paragraph's own
 digest says so, so an edit changes only the branches that hold it.
 """
@@ -25,38 +25,54 @@ SECTION, LEAF = 4, 8
 
 
 def fingerprint(text: str | None) -> str:
-    """``root/section/section...``, a section being its paragraphs joined by dots, a paragraph its leaves' digests."""
+    """``root/section/section...``: each section is its digest, a colon and its paragraphs joined by dots.
+
+    A paragraph is written as the digests of its leaves.
+    """
     sections, paragraphs, leaves = [], [], []
-    root, paragraph = xxhash.xxh3_128(), xxhash.xxh3_64()
+    root, section, paragraph = xxhash.xxh3_128(), xxhash.xxh3_64(), xxhash.xxh3_64()
+
+    def close_section() -> None:
+        nonlocal section, paragraphs
+        root.update(section.digest())
+        sections.append(f"{section.hexdigest()}:{'.'.join(paragraphs)}")
+        section, paragraphs = xxhash.xxh3_64(), []
+
     for piece in PIECE.findall(text or ""):
         leaf = xxhash.xxh3_64_digest(piece)
         paragraph.update(leaf)
         leaves.append(leaf[:LEAF // 2].hex())
         if piece[-1] == "\n":
-            root.update(paragraph.digest())
+            section.update(paragraph.digest())
             paragraphs.append("".join(leaves))
             if paragraph.intdigest() % SECTION == 0:
-                sections.append(".".join(paragraphs))
-                paragraphs = []
+                close_section()
             paragraph, leaves = xxhash.xxh3_64(), []
     if leaves:
-        root.update(paragraph.digest())
+        section.update(paragraph.digest())
         paragraphs.append("".join(leaves))
     if paragraphs:
-        sections.append(".".join(paragraphs))
+        close_section()
     return "/".join([root.hexdigest(), *sections])
 
 
+def _paragraphs(section: str) -> list[str]:
+    return section.partition(":")[2].split(".")
+
+
 def _leaves(section: str) -> list[str]:
-    return [p[i:i + LEAF] for p in section.split(".") for i in range(0, len(p), LEAF)]
+    return [p[i:i + LEAF] for p in _paragraphs(section) for i in range(0, len(p), LEAF)]
 
 
 def differing_branches(one: str, other: str) -> tuple[list[str], list[str]]:
-    """The sections of each fingerprint that the other lacks; equal branches are never opened."""
-    if one == other:
+    """The sections of each fingerprint that the other lacks, by their digests; equal branches are never opened."""
+    if one.partition("/")[0] == other.partition("/")[0]:
         return [], []
-    mine, theirs = Counter(one.split("/")[1:]), Counter(other.split("/")[1:])
-    return list((mine - theirs).elements()), list((theirs - mine).elements())
+    nodes = [[(section.partition(":")[0], section) for section in side.split("/")[1:]] for side in (one, other)]
+    held = [Counter(digest for digest, _ in side) for side in nodes]
+    branches = [dict(side) for side in nodes]
+    return ([branches[0][digest] for digest in (held[0] - held[1]).elements()],
+            [branches[1][digest] for digest in (held[1] - held[0]).elements()])
 
 
 def likeness(one: str, other: str) -> float:
@@ -65,7 +81,7 @@ def likeness(one: str, other: str) -> float:
         return 1.0
     changed = [Counter(leaf for section in side for leaf in _leaves(section))
                for side in differing_branches(one, other)]
-    count = lambda print_: sum((len(p) + LEAF - 1) // LEAF for s in print_.split("/")[1:] for p in s.split("."))
+    count = lambda print_: sum((len(p) + LEAF - 1) // LEAF for s in print_.split("/")[1:] for p in _paragraphs(s))
     total = count(one) + count(other)
     apart = sum((changed[0] - changed[1]).values()) + sum((changed[1] - changed[0]).values())
     return 1.0 - apart / total if total else 0.0
@@ -73,14 +89,19 @@ def likeness(one: str, other: str) -> float:
 
 def edited_paragraphs(one: str, other: str) -> list[int]:
     """Positions of the paragraphs of ``one`` that ``other`` does not hold."""
-    held, found, at = Counter(p for s in other.split("/")[1:] for p in s.split(".")), [], 0
+    mine, theirs = differing_branches(one, other)
+    changed, held = Counter(mine), Counter(p for section in theirs for p in _paragraphs(section))
+    found, at = [], 0
     for section in one.split("/")[1:]:
-        for paragraph in section.split("."):
-            if held[paragraph]:
-                held[paragraph] -= 1
-            else:
-                found.append(at)
-            at += 1
+        paragraphs = _paragraphs(section)
+        if changed[section]:
+            changed[section] -= 1
+            for place, paragraph in enumerate(paragraphs, at):
+                if held[paragraph]:
+                    held[paragraph] -= 1
+                else:
+                    found.append(place)
+        at += len(paragraphs)
     return found
 
 
