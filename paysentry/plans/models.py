@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.casts import md5_u32
@@ -15,11 +15,14 @@ from paysentry.operators.analytics import distributed_rank
 from paysentry.plans import context as ctx
 from paysentry.plans import streams
 from paysentry.session import new_run_dir
+from paysentry.sources.landing import write_table
 from paysentry.streaming.jobs import score_stream
 
 SWEEP_C = ["0.01", "0.1", "1", "10"]
 MODEL_NAME = "chargeback_model"
 PERMUTATION_REPEATS = 3
+#: Alerts that can be reviewed per day.
+ALERT_CAPACITIES = (10, 100, 1000)
 
 _WORKSPACES: dict[tuple[str, str, str], dict] = {}
 
@@ -133,14 +136,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.lit(col).alias("feature"), F.lit(rep).alias("rep")))
     allv = reduce(DataFrame.unionByName, variants)
     scored = model.score(allv, ["transaction_id", "chargeback", "feature", "rep"])
-    per = scored.groupBy("feature", "rep", F.col("score").alias("s")).agg(
-        F.count_if(F.col("chargeback") == 1).alias("pos"), F.count_if(F.col("chargeback") != 1).alias("neg"))
-    w = Window.partitionBy("feature", "rep").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy("feature", "rep")
-    steps = per.select("feature", "rep", "pos", F.sum("pos").over(w).alias("cp"), F.sum("neg").over(w).alias("cn"),
-                       F.sum("pos").over(tot).alias("P"))
-    ap = steps.groupBy("feature", "rep").agg(
-        F.sum((F.col("pos") / F.col("P")) * (F.col("cp") / (F.col("cp") + F.col("cn")))).alias("ap"))
+    ap = metrics.average_precision_per(scored.withColumnRenamed("chargeback", "label"), ["feature", "rep"])
     base = metrics.ranking_metrics(model.score(test, ["transaction_id", "chargeback"])
                                    .withColumnRenamed("chargeback", "label")).select(
         F.col("average_precision").alias("base_ap"))
@@ -241,6 +237,22 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def alert_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion's alert threshold for each number of alerts that can be reviewed per day, and how it did afterwards.
+
+    Thresholds are chosen on the test day and stored with the model version they belong to, beside the predictions.
+    """
+    champ, _, model = _champion_model(spark, data_dir)
+    rows = ml_feature_table(spark, data_dir).where("split in ('test', 'new')")
+    scored = write_table(model.score(rows, ["split", "event_ts", "chargeback"]), new_run_dir(spark, "capacity-scores"))
+    plan = metrics.capacity_thresholds(scored.where("split = 'test'"), ALERT_CAPACITIES)
+    thresholds = plan.select("capacity", "threshold", F.lit(MODEL_NAME).alias("model_name"),
+                             F.lit(champ["version"]).cast("int").alias("model_version"))
+    stored = write_table(thresholds, new_run_dir(spark, "alert-thresholds")).select("capacity", "threshold")
+    return metrics.capacity_outcome(scored.where("split = 'test'").withColumnRenamed("chargeback", "label"),
+                                    scored.where("split = 'new'"), stored)
+
+
 def monitor_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live metrics over predictions with late labels, beside the champion's recorded test metrics."""
     _, run, _ = _champion_model(spark, data_dir)

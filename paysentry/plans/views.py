@@ -89,7 +89,7 @@ def customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.get_document(customer_documents(spark, data_dir), 7, 3)
+    return documents.get_document(*_document_tables(spark, data_dir), 7, 3)
 
 
 def document_nested_query(spark: SparkSession, data_dir: str) -> DataFrame:

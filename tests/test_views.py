@@ -102,6 +102,9 @@ def test_document_figures_never_gather_a_history(spark, data_root):
         plan = job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
         assert "collect_list" not in plan and "array_agg" not in plan
     docs = views.customer_documents(spark, d)
+    one = docs.where("_id = 7").select("_id", F.size("transactions"), F.to_json(F.struct(
+        "_id", "profile", "stats", F.slice("transactions", 1, 3).alias("transactions"))))
+    assert [tuple(r) for r in views.document_get(spark, d).collect()] == [tuple(r) for r in one.collect()]
     whole = docs.select(F.octet_length(F.to_json(F.struct(*docs.columns))).alias("bytes"), F.size("transactions").alias("n"))
     largest = whole.agg(F.max("bytes").alias("bytes"), F.max("n").alias("n"), F.count("n").alias("docs")).first()
     sizes = views.document_sizes(spark, d).first()
