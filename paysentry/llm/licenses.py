@@ -1,7 +1,7 @@
 """Licence scans: a word n-gram classifier names the licence of each paragraph, and its wording confirms it.
 
 A logistic regression over sparse word n-grams learns the licence families
-from notices, whole and in part, against notices of other licences and ordinary
+from notices, parts of licence texts and short declarations, against notices of other licences and ordinary
 text about software, law and publishing.  Its probability of *no licence* is calibrated on held-out ones.
 Within a paragraph, the stretches that read like a notice are classified each
 by itself, however much other text stands around them.  A prediction counts only
@@ -31,16 +31,39 @@ NOTICES = {
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 "
+        "through 9 of this document. \"Licensor\" shall mean the copyright owner or entity authorized by the copyright owner "
+        "that is granting the License.",
+        "\"Legal Entity\" shall mean the union of the acting entity and all other entities that control, are controlled by, "
+        "or are under common control with that entity.",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+        "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+        "publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or "
+        "Object form.",
         "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+        "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+        "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
+        "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
         "Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT"),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
         "list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+        "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+        "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+        "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES",
         "Use of this source code is governed by a BSD-style license.", "Released under the BSD License.",
         "SPDX-License-Identifier: BSD-3-Clause"),
     "GPL": (
@@ -70,9 +93,20 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work.", "Dedicated to the public domain under CC0 1.0 Universal."),
 }
+#: What short declarations call each family, and what they call licences outside the families.
+CALLED = {
+    "Apache-2.0": ("Apache 2.0", "Apache"), "MIT": ("MIT",), "BSD": ("BSD 3-Clause", "BSD"), "GPL": ("GPLv3", "GNU GPL"),
+    "LGPL": ("LGPL",), "MPL": ("MPL 2.0",), "CC-BY": ("CC BY 4.0",), "CC-BY-SA": ("CC BY-SA 4.0",),
+    "CC-BY-NC": ("CC BY-NC 4.0",), "CC0": ("CC0",),
+}
+CALLED_OTHERS = ("AGPLv3", "ISC", "EPL 2.0", "EUPL", "CDDL", "Boost", "Artistic", "zlib", "CC BY-ND 4.0", "CC BY-NC-SA 4.0",
+                 "proprietary", "commercial")
+#: Short declarations of a licence.
+DECLARATIONS = ("License: {}", "{} License", "This project uses the {} license.", "The code is available under the {} license.",
+                "Released under the {} license, see the LICENSE file.", "All of it is {} licensed.")
 #: How a notice names its family, in lower-case words without punctuation.
 NAMES = {family: re.compile(name) for family, name in {
-    "Apache-2.0": r"\bapache (?:software )?(?:licen[sc]es?|2|v2|org licenses)\b(?!(?: version)? 1\.)",
+    "Apache-2.0": r"\bapache (?:software )?(?:licen[sc]es?|2|v2|org licenses)\b(?!(?: version)? 1\.)|\blicen[sc]e apache\b(?! 1\.)",
     "MIT": r"\bmit (?:style )?licen[sc]ed?\b|\b(?:identifier|licen[sc]e) mit\b",
     "BSD": r"\bbsd (?:style |\d clause )?licen[sc]ed?\b|\b(?:identifier|licen[sc]e) bsd\b",
     "GPL": r"\bgnu (?:general public|gpl)\b|\bgpl",
@@ -159,35 +193,39 @@ def dense_stretches(hits: list[bool]) -> list[tuple[int, int]]:
             total -= miss
             continue
         start, end, before, total = at, at + 1, total, total + 1
-        after = total
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= before:
-                j -= 1
-            if j < 0 or found[j][3] >= after:
+            # Each stretch knows the last one that began at a lower total, so those between are never looked at again.
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            start, before = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, end, before, after))
-    return [(start, end) for start, end, _, _ in found]
+            start, _, before, _, next_lower = found[lower]
+            del found[lower:]
+            lower = next_lower
+        found.append((start, end, before, total, lower))
+    return [(start, end) for start, end, *_ in found]
 
 
 class LicenseModel:
     """Multinomial logistic regression over the n-grams of the notices; class 0 is *no licence*."""
 
-    def __init__(self, seed: int = 9, variants: int = 60, steps: int = 150) -> None:
+    def __init__(self, seed: int = 9, variants: int = 30, steps: int = 150) -> None:
         rng = np.random.default_rng(seed)
-        notices = [(label, words_of(text)) for label, texts in enumerate(NOTICES.values(), 1) for text in texts]
+        declared = {family: [form.format(name) for form in DECLARATIONS for name in CALLED[family]] for family in NOTICES}
+        by_family = [[*texts, *declared[family]] for family, texts in NOTICES.items()]
+        notices = [(label, words_of(text)) for label, texts in enumerate(by_family, 1) for text in texts]
         self.families = ["", *NOTICES]
         self.wording = [set(), *[set().union(*[set(zip(w := words_of(text), w[1:])) for text in texts])
-                                 for texts in NOTICES.values()]]
+                                 for texts in by_family]]
         self.all_wording = set().union(*self.wording)
-        others = [words_of(text) for text in OTHER_NOTICES]
+        others = [words_of(text) for text in [*OTHER_NOTICES, *[form.format(n) for form in DECLARATIONS for n in CALLED_OTHERS]]]
         elsewhere = Counter(pair for wording in self.wording for pair in wording)
         elsewhere.update(pair for words in [*others, *map(words_of, OTHER_TEXT)] for pair in zip(words, words[1:]))
         self.own_wording = [{pair for pair in wording if elsewhere[pair] == 1} for wording in self.wording]
         self.terms = {term: i for i, term in enumerate(sorted(set().union(*map(ngrams, [*others, *[w for _, w in notices]]))))}
         common = sorted({w for _, words in notices for w in words} | {w for t in OTHER_TEXT for w in words_of(t)})
+        common, plain = np.array(common), np.array(sorted({w for text in OTHER_TEXT for w in words_of(text)} - {"apache", "mit"}))
 
         def part(words: list[str], least: int) -> list[str]:
             size = rng.integers(min(least, len(words)), len(words) + 1)
@@ -196,7 +234,12 @@ class LicenseModel:
 
         texts = [(label, part(words, max(5, len(words) // 3))) for label, words in notices for _ in range(variants)]
         texts += [(label, words) for label, words in notices for _ in range(5)]
-        some = lambda: list(rng.choice(common, rng.integers(0, 3)))
+        # Short declarations often hold one more word: "the permissive ... license".
+        short = [(label, words_of(text)) for label, family in enumerate(NOTICES, 1) for text in declared[family]]
+        for label, words in short * (variants // 3):
+            at = rng.integers(0, len(words) + 1)
+            texts.append((label, [*words[:at], str(rng.choice(plain)), *words[at:]]))
+        some = lambda: list(rng.choice(plain, rng.integers(0, 3)))
         texts += [(0, some() + words + some()) for words in others for _ in range(variants // 2)]
         for text in OTHER_TEXT:
             texts += [(0, part(words_of(text), 4)) for _ in range(variants)]
@@ -207,15 +250,21 @@ class LicenseModel:
             found = self._found(ngrams(texts[at][1]))
             x[row, found] = 1 / np.sqrt(max(1, len(found)))
         y = np.array([texts[at][0] for at in order])
-        self.weights, self.bias = np.zeros((len(self.terms), len(self.families)), np.float32), np.zeros(len(self.families))
+        self.weights, self.bias = (
+            np.zeros((len(self.terms), len(self.families)), np.float32), np.zeros(len(self.families), np.float32))
         held = len(texts) // 5
         target, speed = np.eye(len(self.families), dtype=np.float32)[y[held:]], 0.0
         for _ in range(steps):
-            error = (self._chances(x[held:]) - target) / len(target)
-            speed = 0.9 * speed + x[held:].T @ error + 1e-6 * self.weights
+            error = (self._chances(x[held:]) - target) / np.float32(len(target))
+            speed = 0.9 * speed + x[held:].T @ error + np.float32(1e-6) * self.weights
             self.weights -= 20 * speed
             self.bias -= 5 * error.sum(0)
-        ordinary = 1 - self._chances(x[:held][y[:held] == 0])[:, 0]
+        # Of the other texts, those that name the family they are taken for decide how sure a prediction must be.
+        other = np.flatnonzero(y[:held] == 0)
+        chances = self._chances(x[other])
+        named = [bool(NAMES[self.families[1 + best]].search(" ".join(texts[order[row]][1])))
+                 for row, best in zip(other, chances[:, 1:].argmax(axis=1))]
+        ordinary = np.where(named, 1 - chances[:, 0], 0)
         self.licence_from = max(0.5, float(np.quantile(ordinary, 1 - FALSE_ALARMS)))
 
     def _found(self, grams: set[str]) -> list[int]:
