@@ -17,9 +17,9 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
                "escape": '"'}
 
 
-def write_format(df: DataFrame, path: str, fmt: str, files: int, mode: str = "overwrite") -> None:
-    """Write ``df`` as ``files`` files of CSV (with header), JSON Lines or Parquet."""
-    w = df.repartition(files).write.mode(mode)
+def write_format(df: DataFrame, path: str, fmt: str, files: int | None = None, mode: str = "overwrite") -> None:
+    """Write ``df`` as CSV (with header), JSON Lines or Parquet: ``files`` files, or one per partition without a shuffle."""
+    w = (df.repartition(files) if files else df).write.mode(mode)
     if fmt == "csv":
         w = w.options(**CSV_OPTIONS)
     w.format(fmt).save(path)

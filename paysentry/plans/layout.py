@@ -14,7 +14,6 @@ from paysentry.plans import context as ctx
 from paysentry.session import new_run_dir
 
 FORMATS = ["csv", "json", "parquet"]
-FOOTPRINT_FILES = 4
 LAYOUT_FILES = 8
 THRESHOLD = 1900
 
@@ -35,12 +34,13 @@ def pruned_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written in each format from the same partitions, so that all have equally many files."""
     silver = _silver(spark, data_dir)
     out = new_run_dir(spark, "format_footprint")
     parts = []
     for fmt in FORMATS:
         path = f"{out}/{fmt}"
-        layout.write_format(silver, path, fmt, FOOTPRINT_FILES)
+        layout.write_format(silver, path, fmt)
         schema = silver.schema if fmt != "parquet" else None
         parts.append(layout.file_footprint(spark, path, fmt, schema).withColumn("format", F.lit(fmt)))
     sizes = reduce(DataFrame.unionByName, parts)
