@@ -3,6 +3,20 @@
 from pyspark.sql import functions as F
 
 from paysentry.operators import layout
+from paysentry.plans import vectors
+
+
+def _vectors(spark, n, key):
+    angle = F.col("id") * 0.37
+    return spark.range(0, n, 1, 4).select(F.col("id").alias(key), F.array(F.cos(angle), F.sin(angle), *[F.lit(0.0)] * 8).alias("v"))
+
+
+def test_recall_compares_with_stored_exact_neighbors(spark, monkeypatch):
+    rows = _vectors(spark, 60, "vec_id").select("vec_id", F.col("v").alias("embedding"), (F.col("vec_id") % 3).cast("int").alias("label"))
+    monkeypatch.setattr(vectors, "_embeddings", lambda *_: rows)
+    curve = vectors.ivf_recall_curve(spark, "")
+    assert any("exact_neighbors" in f for f in curve.inputFiles())
+    assert {r.recall for r in curve.collect() if r.nprobe >= 3} == {1.0}
 
 
 def test_formats_are_written_from_the_same_partitions(spark, tmp_path):
