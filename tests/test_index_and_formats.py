@@ -11,6 +11,13 @@ def _vectors(spark, n, key):
     return spark.range(0, n, 1, 4).select(F.col("id").alias(key), F.array(F.cos(angle), F.sin(angle), *[F.lit(0.0)] * 8).alias("v"))
 
 
+def test_each_list_of_the_index_is_one_file(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "vector_normalize", lambda *_: _vectors(spark, 400, "customer_id").withColumnRenamed("v", "unit"))
+    index = vectors.ivf_index_build(spark, "")
+    assert index.count() == 400
+    assert len(index.inputFiles()) == index.select("list_id").distinct().count()
+
+
 def test_recall_compares_with_stored_exact_neighbors(spark, monkeypatch):
     rows = _vectors(spark, 60, "vec_id").select("vec_id", F.col("v").alias("embedding"), (F.col("vec_id") % 3).cast("int").alias("label"))
     monkeypatch.setattr(vectors, "_embeddings", lambda *_: rows)
