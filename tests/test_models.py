@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paysentry.ml import models
 from paysentry.ml.features import FEATURE_COLUMNS
+from paysentry.plans import models as jobs
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,12 @@ def test_runs_are_ranked_and_the_newest_version_is_champion(spark, tmp_path):
         models.promote(spark, registry, "m", run)
     assert {(r.version, r.run_id, r.alias) for r in models.registry_view(spark, registry).collect()} == {
         (1, "a", None), (2, "b", "champion")}
+
+
+def test_a_sweep_keeps_no_copy_of_the_features_in_memory(spark, features, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "_workspace", lambda *_: {"runs": str(tmp_path / "runs"), "models": str(tmp_path), "done": {}})
+    monkeypatch.setattr(jobs, "ml_feature_table", lambda *_: features.where("amount >= 0"))
+    monkeypatch.setattr(models, "train_and_record", lambda _, rows, *args, **named: kept.append(rows.is_cached))
+    jobs._sweep(spark, "")
+    assert kept == [False] * 4
