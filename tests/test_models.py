@@ -68,6 +68,24 @@ def test_runs_are_ranked_and_the_newest_version_is_champion(spark, tmp_path):
         (1, "a", None), (2, "b", "champion")}
 
 
+def test_scenarios_are_scored_in_one_pass(spark, features, monkeypatch):
+    passes = []
+
+    class ByAmount:
+        def score(self, rows, keep):
+            passes.append(keep)
+            return rows.select(*keep, (F.col("amount") / 2001).alias("score"))
+
+    monkeypatch.setattr(jobs, "_champion_model", lambda *_: (None, {"threshold": 0.5}, ByAmount()))
+    monkeypatch.setattr(jobs, "ml_feature_table", lambda *_: features)
+    got = {r.scenario: r for r in jobs.what_if_scoring(spark, "").collect()}
+    amounts = [r.amount for r in features.where("split = 'new'").collect()]
+    rate = lambda factor: sum(min(a * factor, 2001) / 2001 >= 0.5 for a in amounts) / len(amounts)
+    assert len(passes) == 1 and {r.rows for r in got.values()} == {50}
+    assert {name: round(r.alert_rate, 9) for name, r in got.items()} == {
+        "baseline": rate(1), "to_transfer": rate(1), "amount_up": rate(1.3), "both": rate(1.3)}
+
+
 def test_a_sweep_keeps_no_copy_of_the_features_in_memory(spark, features, tmp_path, monkeypatch):
     kept = []
     monkeypatch.setattr(jobs, "_workspace", lambda *_: {"runs": str(tmp_path / "runs"), "models": str(tmp_path), "done": {}})
