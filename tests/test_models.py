@@ -93,3 +93,19 @@ def test_a_sweep_keeps_no_copy_of_the_features_in_memory(spark, features, tmp_pa
     monkeypatch.setattr(models, "train_and_record", lambda _, rows, *args, **named: kept.append(rows.is_cached))
     jobs._sweep(spark, "")
     assert kept == [False] * 4
+
+
+def test_an_evaluation_scores_each_row_once(spark, features):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def by_amount(amount):
+        scored.add(1)
+        return amount / 2001
+
+    class ByAmount:
+        def score(self, rows, keep):
+            return rows.select(*keep, by_amount("amount").alias("score"))
+
+    found = models.evaluate(ByAmount(), features.where("split = 'test'"), 0.5)
+    assert scored.value == 150 and found["roc_auc"] > 0.9
